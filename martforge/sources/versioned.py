@@ -1,0 +1,51 @@
+"""A Parquet table that changes by whole new versions.
+
+Each change writes a complete new version folder first and only then rewrites the one-row pointer that
+names it, so a failed write leaves the previous version current and readers never see half a table.
+The pointer can carry a bookmark (the largest event time processed) stored in the same step.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+POINTER_SCHEMA = "version bigint, path string, bookmark timestamp"
+
+
+@dataclass
+class VersionedTable:
+    spark: SparkSession
+    base: str
+
+    @property
+    def _pointer(self) -> str:
+        return f"{self.base}/_current"
+
+    def current(self):
+        """(version, path, bookmark) of the current version, or None before the first commit."""
+        try:
+            return self.spark.read.schema(POINTER_SCHEMA).parquet(self._pointer).first()
+        except Exception:  # the pointer does not exist until the first commit
+            return None
+
+    def read(self) -> DataFrame | None:
+        cur = self.current()
+        return None if cur is None else self.spark.read.parquet(cur["path"])
+
+    def commit(self, df: DataFrame, bookmark=None, version: int | None = None) -> str:
+        """Write df as the next version (or a given one, for idempotent replays), then move the pointer."""
+        cur = self.current()
+        number = version if version is not None else (0 if cur is None else cur["version"] + 1)
+        path = f"{self.base}/v{number:08d}"
+        if cur is not None and cur["path"] == path:
+            raise ValueError("a version cannot overwrite the version it was computed from")
+        df.write.mode("overwrite").parquet(path)
+        pointer = self.spark.range(1).select(
+            F.lit(number).cast("bigint").alias("version"), F.lit(path).alias("path"),
+            F.lit(bookmark).cast("timestamp").alias("bookmark"),
+        )
+        pointer.write.mode("overwrite").parquet(self._pointer)
+        return path
