@@ -141,3 +141,42 @@ def any_null(cols: Sequence[str], nan_cols: Sequence[str] = ()) -> Column:
     for c in nan_cols:
         cond = cond | F.isnan(F.col(c))
     return cond
+
+
+def date_parts(ts: str | Column) -> dict[str, Column]:
+    """The day an instant falls on, and its day of month."""
+    c = col_of(ts)
+    return {"day_start": F.date_trunc("day", c), "day_of_month": F.dayofmonth(c)}
+
+
+# Label formats for a logical date: the day, the compact day, a run-file stamp and an ISO instant.
+DATE_LABEL_FORMATS = {
+    "ds": "yyyy-MM-dd",
+    "ds_nodash": "yyyyMMdd",
+    "run_stamp": "yyyyMMdd_HHmmss",
+    "ts": "yyyy-MM-dd'T'HH:mm:ssXXX",
+}
+
+
+def date_labels(ts: str | Column) -> dict[str, Column]:
+    c = col_of(ts)
+    return {name: F.date_format(c, fmt) for name, fmt in DATE_LABEL_FORMATS.items()}
+
+
+def shift_days(d: str | Column, days: int) -> Column:
+    """A date moved by whole days (previous day: -1, next day: 1)."""
+    return F.date_add(col_of(d), days)
+
+
+def minus_interval(ts: str | Column, days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
+    return col_of(ts) - F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes))
+
+
+def fill_null(c: str | Column, default) -> Column:
+    return F.coalesce(col_of(c), F.lit(default))
+
+
+def matches(c: str | Column, pattern: str, case_sensitive: bool = True) -> Column:
+    """SQL wildcard match (`%`, `_`), with or without case."""
+    c = col_of(c)
+    return c.like(pattern) if case_sensitive else c.ilike(pattern)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from martforge.functions.columns import col_of
@@ -23,8 +25,6 @@ def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 def flatten_names(df: DataFrame, sep: str = "_") -> DataFrame:
     """Turn aggregate names such as `sum(charges)` into `charges_sum`."""
-    import re
-
     renamed = []
     for c in df.columns:
         m = re.fullmatch(r"(\w+)\((\w+)\)", c)
@@ -101,3 +101,26 @@ def apply_per_batch(df: DataFrame, batch_keys: Sequence[str], fn: Callable, sche
     """Run a user's pandas function on each batch of rows independently (Arrow-batched). Each batch is
     held by one task, so batch keys must bound the batch size (a file, a store-day), not a hot key."""
     return df.groupBy(*batch_keys).applyInPandas(fn, schema)
+
+
+def conform_types(df: DataFrame, schema: str, lenient: bool = True) -> DataFrame:
+    """Cast columns to a target DDL schema (in its order). Lenient casts give NULL for values that do not
+    fit (such as 10^8 in a decimal(10,2)); strict casts fail the job instead."""
+    target = StructType.fromDDL(schema)
+    return df.select(*[
+        (F.col(f.name).try_cast(f.dataType) if lenient else F.col(f.name).cast(f.dataType)).alias(f.name)
+        for f in target.fields
+    ])
+
+
+def with_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Add absent columns with a default value; columns that exist keep their values, NULLs included."""
+    missing = {k: F.lit(v) for k, v in defaults.items() if k not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def slice_logical_day(df: DataFrame, ts: str, day: str) -> DataFrame:
+    """Rows of one logical day, [day 00:00, day + 1 00:00) in the session zone. A range predicate on the
+    raw column, so it reaches the scan and prunes partitions and row groups."""
+    start = F.lit(day).cast("timestamp")
+    return df.filter((F.col(ts) >= start) & (F.col(ts) < start + F.make_dt_interval(F.lit(1))))
