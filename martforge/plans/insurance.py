@@ -55,13 +55,13 @@ def cohort_stats(clean: DataFrame, dimension: str, with_children: bool) -> DataF
 
 def cohort_report_of(clean: DataFrame) -> DataFrame:
     """Smoker cohorts (as stored), then regions by mean charge descending."""
-    smoker = cohort_stats(clean, "smoker", False).withColumn("__o", F.lit(0))
-    region = cohort_stats(clean, "region", True).withColumn("__o", F.lit(1))
-    return (
-        smoker.unionByName(region)
-        .orderBy("__o", F.when(F.col("__o") == 1, -F.col("charges_mean")), "cohort")
-        .drop("__o")
-    )
+    return order_report(cohort_stats(clean, "smoker", False).unionByName(cohort_stats(clean, "region", True)))
+
+
+def order_report(report: DataFrame) -> DataFrame:
+    """Smoker rows first, then region rows by mean charge, highest first."""
+    is_region = F.col("dimension") == "region"
+    return report.orderBy(is_region, F.when(is_region, -F.col("charges_mean")), "cohort")
 
 
 def cleaning_report_of(holders: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def insurance_report_job(spark: SparkSession, holders: DataFrame, out: str) -> D
     write_text_report(summary_lines(report, smoker_uplift_of(clean), regional_spread_of(clean)), f"{out}/summary")
     smoker = spark.read.schema(_REPORT_SCHEMA).csv(f"{out}/smoker_stats", header=True)
     region = spark.read.schema(_REPORT_SCHEMA).csv(f"{out}/region_stats", header=True)
-    return smoker.unionByName(region)
+    return order_report(smoker.unionByName(region))
 
 
 _REPORT_SCHEMA = (

@@ -4,6 +4,7 @@ customer engagement, registration cohorts and customer identity clusters."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,12 +135,14 @@ def missing_days(spark: SparkSession, output: str, start: str, end: str) -> Data
     return days.join(done, "sale_date", "left_anti")
 
 
-def backfill_daily(spark: SparkSession, sales: DataFrame, output: str, start: str, end: str) -> None:
+def backfill_daily(spark: SparkSession, sales: DataFrame, output: str, start: str, end: str,
+                   writers: int = 64) -> None:
     """Recompute [start, end] and replace exactly those day partitions. Every day of the range gets a row,
-    so a day that became empty overwrites its old output; a rerun writes identical files."""
-    daily_totals_for(spark, sales, start, end).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("sale_date").parquet(output)
+    so a day that became empty overwrites its old output; a rerun writes identical files. Days are spread
+    over up to `writers` tasks (one file per day), so a long backfill writes its partitions in parallel."""
+    n_days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
+    totals = daily_totals_for(spark, sales, start, end).repartition(max(1, min(writers, n_days)), "sale_date")
+    totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_date").parquet(output)
 
 
 def catch_up(spark: SparkSession, sales: DataFrame, output: str, start: str, as_of: str) -> DataFrame:

@@ -7,18 +7,21 @@ nothing is ever deleted or overwritten outside it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raise when the cluster names none."""
+    """The session's shared checkpoint folder. A cluster must name one; a local session without one
+    (a single machine, where every task sees the same disk) gets a fresh folder of its own."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="martforge-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
