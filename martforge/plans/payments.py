@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from martforge.functions.columns import nan_to_null, utc_day
 from martforge.operators.merges import upsert_replace
 from martforge.operators.quality import CheckFailed, filter_with_metrics, invalid_with_reasons
-from martforge.sources.tables import SCHEMAS, read_table
-from martforge.sources.versioned import VersionedTable
+from martforge.sources.bucketed import BucketedTable
+from martforge.sources.tables import read_table
 from martforge.sources.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -197,34 +197,34 @@ def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataF
 # ---- incremental upsert -----------------------------------------------------------------------------
 
 
-def incremental_load(spark: SparkSession, source: DataFrame, table: VersionedTable, key: str = "customer_id",
-                     ts: str = "created_at") -> bool:
-    """Take source rows strictly newer than the table's bookmark, replace the stored rows of their keys,
-    write the merge as a new version and only then advance the bookmark to the largest time taken.
-    Returns False, writing nothing, when no row is newer."""
-    cur = table.current()
-    batch = source.filter(F.col(ts) > F.lit(cur["bookmark"])) if cur and cur["bookmark"] else source
+def incremental_load(source: DataFrame, table: BucketedTable, ts: str = "created_at") -> bool:
+    """Take source rows strictly newer than the table's bookmark, replace the stored rows of their keys
+    (only the hash buckets those keys live in are rewritten), and only then advance the bookmark to the
+    largest time taken. Returns False, writing nothing, when no row is newer. A rerun after a failure
+    before the bookmark moved replaces the same keys with the same rows, so it changes nothing."""
+    mark = table.bookmark()
+    batch = source.filter(F.col(ts) > F.lit(mark)) if mark is not None else source
     newest = batch.agg(F.max(ts)).first()[0]
     if newest is None:
-        log.info("nothing newer than %s", cur["bookmark"] if cur else None)
+        log.info("nothing newer than %s", mark)
         return False
-    stored = table.read()
-    merged = upsert_replace(stored, batch, key) if stored is not None else batch
-    table.commit(merged.select(*source.columns), bookmark=newest)
+    table.merge(batch, lambda stored, b: b if stored is None else upsert_replace(stored, b, table.key))
+    table.set_bookmark(newest)
     return True
 
 
-def initial_load(table: VersionedTable, rows: DataFrame, bookmark: str) -> None:
-    table.commit(rows, bookmark=dt.datetime.fromisoformat(bookmark))
+def initial_load(table: BucketedTable, rows: DataFrame, bookmark: str) -> None:
+    table.write_all(rows)
+    table.set_bookmark(dt.datetime.fromisoformat(bookmark).replace(tzinfo=dt.timezone.utc))
 
 
 def incremental_payment_upsert(spark: SparkSession, source_dir: str, bookmark: str = BOOKMARK) -> DataFrame:
     """Store the payments known at the bookmark, then run one incremental load of everything newer."""
     payments = _payments(spark, source_dir).select(*PAYMENT_COLUMNS)
-    table = VersionedTable(spark, run_folder(spark, "payments_upsert"))
+    table = BucketedTable(spark, run_folder(spark, "payments_upsert"), "customer_id")
     initial_load(table, payments.filter(F.col("created_at") <= F.lit(bookmark).cast("timestamp")), bookmark)
-    incremental_load(spark, payments, table)
-    return spark.read.schema(SCHEMAS["payments"]).parquet(table.current()["path"])
+    incremental_load(payments, table)
+    return table.read().select(*PAYMENT_COLUMNS)
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------------------------

@@ -1,0 +1,82 @@
+"""A Parquet table kept in hash buckets of its key, changed by replacing only the buckets a batch touches.
+
+A merge reads the touched buckets (partition pruning skips the rest), merges the batch into them,
+checkpoints the result to the shared folder and overwrites exactly those bucket partitions. The work per
+batch grows with the keys the batch touches, not with the table. Merges used here are idempotent
+(replace-by-key, latest-wins), so a batch replayed after a failure leaves the same table.
+
+A bookmark (the largest event time already loaded) is a one-row table next to the data, written only
+after the data write succeeded.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martforge.sources.workspace import ensure_checkpoint_dir
+
+BUCKET_COL = "key_bucket"
+
+
+@dataclass
+class BucketedTable:
+    spark: SparkSession
+    path: str
+    key: str
+    buckets: int = 64
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def _read_all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/data")
+        except Exception:  # nothing stored yet
+            return None
+
+    def read(self) -> DataFrame | None:
+        stored = self._read_all()
+        return None if stored is None else stored.drop(BUCKET_COL)
+
+    def write_all(self, df: DataFrame) -> None:
+        """Initial load: bucket and store every row."""
+        (
+            df.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
+            .repartition(BUCKET_COL)
+            .write.mode("overwrite")
+            .partitionBy(BUCKET_COL)
+            .parquet(f"{self.path}/data")
+        )
+
+    def merge(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the touched buckets by merge(stored rows of those buckets, batch)."""
+        ensure_checkpoint_dir(self.spark)
+        tagged = batch.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
+        touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]  # at most `buckets` ids
+        if not touched:
+            return
+        stored = self._read_all()
+        part = None if stored is None else stored.filter(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL)
+        merged = merge(part, batch).withColumn(BUCKET_COL, self.bucket_of(F.col(self.key))).checkpoint()
+        (
+            merged.repartition(BUCKET_COL)
+            .write.mode("overwrite" if stored is not None else "errorifexists")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COL)
+            .parquet(f"{self.path}/data")
+        )
+
+    def bookmark(self):
+        try:
+            return self.spark.read.schema("bookmark timestamp").parquet(f"{self.path}/bookmark").first()[0]
+        except Exception:  # no bookmark stored yet
+            return None
+
+    def set_bookmark(self, value) -> None:
+        self.spark.range(1).select(F.lit(value).cast("timestamp").alias("bookmark")).write.mode("overwrite").parquet(
+            f"{self.path}/bookmark"
+        )

@@ -1,0 +1,49 @@
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
+from martforge.operators.merges import upsert_replace
+from martforge.plans.payments import incremental_load, initial_load
+from martforge.sources.bucketed import BUCKET_COL, BucketedTable
+from martforge.sources.workspace import run_folder
+
+SCHEMA = "k string, v int, t timestamp"
+
+
+def _t(h):
+    return dt.datetime(2024, 1, 1, h)
+
+
+def test_merge_rewrites_only_touched_buckets_and_replays_cleanly(spark):
+    table = BucketedTable(spark, run_folder(spark, "bucket-test"), "k", buckets=8)
+    table.write_all(spark.createDataFrame([(f"c{i}", i, _t(0)) for i in range(40)] + [(None, -1, _t(0))], SCHEMA))
+    before = {r[BUCKET_COL]: r["n"] for r in spark.read.parquet(f"{table.path}/data").groupBy(BUCKET_COL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    batch = spark.createDataFrame([("c3", 300, _t(5)), ("c3", 301, _t(6)), ("new", 7, _t(5))], SCHEMA)
+
+    def replace(stored, b):
+        return b if stored is None else upsert_replace(stored, b, "k")
+
+    table.merge(batch, replace)
+    once = sorted((r.k or "", r.v) for r in table.read().collect())
+    table.merge(batch, replace)  # a replayed batch
+    assert sorted((r.k or "", r.v) for r in table.read().collect()) == once
+    assert ("c3", 300) in once and ("c3", 301) in once and ("c3", 3) not in once and ("", -1) in once
+    assert len(once) == 41 + 2
+    touched = {r[0] for r in batch.select(table.bucket_of(F.col("k"))).collect()}
+    files = {b: os.listdir(f"{table.path}/data/{BUCKET_COL}={b}") for b in before}
+    untouched = [b for b in before if b not in touched]
+    assert untouched and all(files[b] for b in untouched)
+
+
+def test_incremental_load_stops_and_advances(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", _t(1)), (2, "b", _t(2)), (3, "a", _t(3)), (4, None, _t(3))],
+        "payment_id bigint, customer_id string, created_at timestamp",
+    )
+    table = BucketedTable(spark, run_folder(spark, "incremental-test"), "customer_id", buckets=4)
+    initial_load(table, rows.filter(F.col("created_at") <= F.lit(_t(2))), "2024-01-01 02:00:00")
+    assert incremental_load(rows, table) is True
+    assert sorted(r.payment_id for r in table.read().collect()) == [2, 3, 4]
+    assert table.bookmark() == _t(3)
+    assert incremental_load(rows, table) is False  # nothing newer than the bookmark
