@@ -14,7 +14,7 @@ from martforge.operators.aggregates import grouped_metric as grouped_metric_of
 from martforge.operators.aggregates import rollup_long
 from martforge.operators.transforms import apply_per_batch, top_k_per_group, union_all
 from martforge.sources.files import read_csv_typed, write_csv
-from martforge.sources.tables import SCHEMAS, read_table
+from martforge.sources.tables import read_table
 from martforge.sources.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -133,6 +133,31 @@ def stale_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return stale_files_of(_till(spark, source_dir))
 
 
+# Shift files are named sales_<shift>_<store>_<yyyyMMdd_HHmmss>.csv.
+SHIFT_NAME_PATTERN = r"^sales_([a-z]+)_"
+
+
+def shift_comparison_of(till: DataFrame) -> DataFrame:
+    """Per store and shift (read from the file name; NULL when the name does not follow the pattern):
+    shift files, lines, revenue and mean revenue per file, money exact and rounded half up."""
+    shift = F.regexp_extract("source_file", SHIFT_NAME_PATTERN, 1)
+    revenue = F.sum(money_product("quantity_sold", "price"))
+    return (
+        till.withColumn("shift", F.when(shift != "", shift))
+        .groupBy("store", "shift")
+        .agg(
+            F.count_distinct("source_file").alias("shift_files"),
+            F.count(F.lit(1)).alias("line_count"),
+            round_money(F.coalesce(revenue, F.lit(0))).alias("revenue"),
+            round_money(F.coalesce(revenue, F.lit(0)) / F.count_distinct("source_file")).alias("revenue_per_file"),
+        )
+    )
+
+
+def store_shift_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shift_comparison_of(_till(spark, source_dir))
+
+
 BATCH_SUMMARY_SCHEMA = "source_file string, store string, line_count bigint, revenue double, best_product bigint"
 
 
@@ -199,3 +224,11 @@ SELECT source_file, file_time, file_time < TIMESTAMPTZ '2024-12-24 00:00:00+00'
          try_strptime(nullif(regexp_extract(source_file, '([0-9]{8}_[0-9]{6})', 1), '') || '+0000', '%Y%m%d_%H%M%S%z') AS file_time
   FROM till_sales)
 """
+
+STORE_SHIFT_COMPARISON_SQL = f"""
+SELECT store, nullif(regexp_extract(source_file, '^sales_([a-z]+)_', 1), '') AS shift,
+       count(DISTINCT source_file) AS shift_files, count(*) AS line_count,
+       CAST(round(coalesce(sum({_TOTAL}), 0), 2) AS DOUBLE) AS revenue,
+       CAST(round(CAST(coalesce(sum({_TOTAL}), 0) AS DECIMAL(38,10)) / count(DISTINCT source_file), 2) AS DOUBLE) AS revenue_per_file
+FROM till_sales GROUP BY 1, 2
+"""

@@ -17,6 +17,8 @@ CASES = [
     (pm.assign_intervals, pm.ASSIGN_INTERVALS_SQL),
     (pm.multi_grain_totals, pm.MULTI_GRAIN_TOTALS_SQL),
     (pm.incremental_payment_upsert, pm.INCREMENTAL_PAYMENT_UPSERT_SQL),
+    (pm.payment_status_funnel, pm.PAYMENT_STATUS_FUNNEL_SQL),
+    (pm.late_arrival_profile, pm.LATE_ARRIVAL_PROFILE_SQL),
     (jr.run_state_counts, jr.RUN_STATE_COUNTS_SQL),
     (jr.recent_success_rate, jr.RECENT_SUCCESS_RATE_SQL),
     (jr.missing_run_intervals, jr.MISSING_RUN_INTERVALS_SQL),

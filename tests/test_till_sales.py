@@ -12,6 +12,7 @@ CASES = [
     (ts.grouped_metric, ts.GROUPED_METRIC_SQL),
     (ts.top_products_by_category, ts.TOP_PRODUCTS_SQL),
     (ts.stale_export_files, ts.STALE_EXPORT_FILES_SQL),
+    (ts.store_shift_comparison, ts.STORE_SHIFT_COMPARISON_SQL),
 ]
 
 
