@@ -249,7 +249,7 @@ def charges_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_charges(PipelineModel.load(path), train)
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL ----------------------------------------------------------------
 
 _CLEAN = """(SELECT * FROM policyholders WHERE age IS NOT NULL AND bmi IS NOT NULL AND NOT isnan(bmi)
   AND children IS NOT NULL AND smoker IS NOT NULL AND region IS NOT NULL AND charges IS NOT NULL AND NOT isnan(charges))"""

@@ -353,7 +353,7 @@ def json_export_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_json_records(spark, out, SCHEMAS["member_purchases"])
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL ----------------------------------------------------------------
 
 LOADED_PURCHASES_SQL = """
 SELECT id, product, price, quantity, customer_id, purchase_date FROM (

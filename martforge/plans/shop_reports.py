@@ -323,7 +323,7 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity_clusters_of(read_table(spark, source_dir, "shop_customers"))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL ----------------------------------------------------------------
 
 _ISO = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE END"
 _PRICE = "CASE WHEN isnan(price) THEN NULL ELSE price END"

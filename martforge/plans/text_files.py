@@ -99,7 +99,7 @@ def raw_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_csv_lines(spark, read_table(spark, source_dir, "csv_lines"), run_folder(spark, "csv_ingest"))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL ----------------------------------------------------------------
 
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS count FROM (

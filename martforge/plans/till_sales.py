@@ -183,7 +183,7 @@ def per_batch_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_per_batch(till, ["source_file"], summarize_batch, BATCH_SUMMARY_SCHEMA)
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------------
+# ---- expected results as DuckDB SQL ----------------------------------------------------------------
 
 SHIFT_CATEGORY_SALES_SQL = "SELECT category, sum(price * quantity_sold) AS category_sales FROM till_sales GROUP BY category"
 

@@ -16,7 +16,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     src = f"{data_dir}/{folder}"
     assert_same(job(spark, src), sql, src)
 

@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     src = f"{data_dir}/{folder}"
     assert_same(job(spark, src), sql, src)
 
@@ -68,7 +68,7 @@ def test_run_conf_types(spark):
     assert all(got[i] == (None, None, None, None) for i in (2, 3, 4, 5, 6, 7))
 
 
-def _python_csv_reference(rows):
+def _python_csv_expected(rows):
     """Expected parse of raw export lines, by Python's csv module."""
     import datetime as dt
     import re
@@ -102,7 +102,7 @@ def _python_csv_reference(rows):
 def test_raw_csv_matches_python_csv(spark, data_dir, folder):
     src = f"{data_dir}/{folder}"
     lines = spark.read.parquet(f"{src}/csv_lines.parquet")
-    want = _python_csv_reference([tuple(r) for r in lines.collect()])
+    want = _python_csv_expected([tuple(r) for r in lines.collect()])
     got = {(r.source_file, r.line_no): tuple(r)[2:] for r in tf.raw_csv_ingest(spark, src).collect()}
     assert got.keys() == want.keys()
     assert [k for k in want if got[k] != want[k]][:5] == []
