@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.columns import pct_change, pct_share
 from martforge.operators.quality import incomplete, profile_table, rule_counts, row_count_gate
-from martforge.sources.files import write_csv, write_text_report
+from martforge.sources.files import write_csv, write_tables, write_text_report
 from martforge.sources.tables import read_table
 from martforge.sources.workspace import run_folder
 
@@ -148,7 +148,6 @@ def summary_lines(report: DataFrame, uplift: DataFrame, spread: DataFrame) -> Da
 def insurance_report_job(spark: SparkSession, holders: DataFrame, out: str) -> DataFrame:
     """Profile, clean, check, label, report and summarise; returns the published cohort table."""
     profile = profile_table(holders)
-    profile.write.mode("overwrite").json(f"{out}/profile")
     cleaning = cleaning_report_of(holders).first()
     log.info("rows before %d, incomplete %d, kept %d (%.2f%%)", cleaning["rows_before"], cleaning["incomplete_rows"],
              cleaning["rows_kept"], cleaning["retention_pct"] or 0.0)
@@ -159,9 +158,14 @@ def insurance_report_job(spark: SparkSession, holders: DataFrame, out: str) -> D
     for row in range_checks_of(clean).filter(~F.col("passed")).collect():
         log.warning("range check %s: %d rows", row["rule"], row["violating_rows"])
     report = cohort_report_of(clean)
-    write_csv(report.filter(F.col("dimension") == "smoker"), f"{out}/smoker_stats")
-    write_csv(report.filter(F.col("dimension") == "region"), f"{out}/region_stats")
-    write_text_report(summary_lines(report, smoker_uplift_of(clean), regional_spread_of(clean)), f"{out}/summary")
+    write_tables({
+        "smoker": lambda: write_csv(report.filter(F.col("dimension") == "smoker"), f"{out}/smoker_stats"),
+        "region": lambda: write_csv(report.filter(F.col("dimension") == "region"), f"{out}/region_stats"),
+        "summary": lambda: write_text_report(
+            summary_lines(report, smoker_uplift_of(clean), regional_spread_of(clean)), f"{out}/summary"
+        ),
+        "profile": lambda: profile.write.mode("overwrite").json(f"{out}/profile"),
+    })
     smoker = spark.read.schema(_REPORT_SCHEMA).csv(f"{out}/smoker_stats", header=True)
     region = spark.read.schema(_REPORT_SCHEMA).csv(f"{out}/region_stats", header=True)
     return order_report(smoker.unionByName(region))

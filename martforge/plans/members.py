@@ -14,7 +14,7 @@ from martforge.functions.columns import SPEND_TIERS, STATUS_VIP_ABOVE, tier, utc
 from martforge.operators.joins import matched_rows
 from martforge.operators.merges import cascade_delete, first_per_key, insert_ignore, upsert_columns
 from martforge.operators.quality import enforce, row_count_gate, rule_counts
-from martforge.sources.files import read_json_records, write_csv, write_json_records
+from martforge.sources.files import read_json_records, write_csv, write_json_records, write_parquet_tables
 from martforge.sources.tables import SCHEMAS, read_table
 from martforge.sources.workspace import run_folder
 
@@ -291,8 +291,7 @@ def member_cascade_delete(spark: SparkSession, source_dir: str, cutoff: str = CA
         members, purchases, "id", "customer_id", F.col("created_at") < F.lit(cutoff).cast("timestamp")
     )
     out = run_folder(spark, "cascade_delete")
-    kept_members.write.mode("overwrite").parquet(f"{out}/members")
-    kept_purchases.write.mode("overwrite").parquet(f"{out}/member_purchases")
+    write_parquet_tables({f"{out}/members": kept_members, f"{out}/member_purchases": kept_purchases})
     remaining = spark.read.parquet(f"{out}/member_purchases")
     counts = (
         members.agg(F.count(F.lit(1)).alias("m"))
