@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.columns import pct_change, pct_share
 from martforge.operators.quality import incomplete, profile_table, rule_counts, row_count_gate
-from martforge.sources.files import write_csv, write_tables, write_text_report
+from martforge.sources.files import run_concurrently, write_csv, write_text_report
 from martforge.sources.tables import read_table
 from martforge.sources.workspace import run_folder
 
@@ -158,7 +158,7 @@ def insurance_report_job(spark: SparkSession, holders: DataFrame, out: str) -> D
     for row in range_checks_of(clean).filter(~F.col("passed")).collect():
         log.warning("range check %s: %d rows", row["rule"], row["violating_rows"])
     report = cohort_report_of(clean)
-    write_tables({
+    run_concurrently({
         "smoker": lambda: write_csv(report.filter(F.col("dimension") == "smoker"), f"{out}/smoker_stats"),
         "region": lambda: write_csv(report.filter(F.col("dimension") == "region"), f"{out}/region_stats"),
         "summary": lambda: write_text_report(

@@ -14,7 +14,13 @@ from martforge.functions.columns import SPEND_TIERS, STATUS_VIP_ABOVE, tier, utc
 from martforge.operators.joins import matched_rows
 from martforge.operators.merges import cascade_delete, first_per_key, insert_ignore, upsert_columns
 from martforge.operators.quality import enforce, row_count_gate, rule_counts
-from martforge.sources.files import read_json_records, write_csv, write_json_records, write_parquet_tables
+from martforge.sources.files import (
+    read_json_records,
+    run_concurrently,
+    write_csv,
+    write_json_records,
+    write_parquet_tables,
+)
 from martforge.sources.tables import SCHEMAS, read_table
 from martforge.sources.workspace import run_folder
 
@@ -143,18 +149,21 @@ def member_purchase_job(spark: SparkSession, members: DataFrame, purchases: Data
     loaded.write.mode("overwrite").parquet(f"{store}/purchases_next")
     table_purchases = spark.read.parquet(f"{store}/purchases_next")
 
-    rejected = rule_counts(purchases, {**purchase_rules(), "foreign_key_customer": F.lit(False)})
-    for row in rejected.filter(~F.col("passed")).collect():
-        log.info("purchases rejected by %s: %d", row["rule"], row["violating_rows"])
-    enforce(row_count_gate({"members": (table_members, MEMBER_MIN_ROWS),
-                            "member_purchases": (table_purchases, PURCHASE_MIN_ROWS)}), what="row count gate")
+    rejected = constraint_violations_of(members, purchases).filter(~F.col("passed"))
+    gate = row_count_gate({"members": (table_members, MEMBER_MIN_ROWS), "member_purchases": (table_purchases, PURCHASE_MIN_ROWS)})
+    checks = run_concurrently({"rejected": rejected.collect, "gate": lambda: enforce(gate, what="row count gate")})
+    for row in checks["rejected"]:
+        log.info("%s rows breaking %s: %d", row["table_name"], row["rule"], row["violating_rows"])
 
     summary_df = member_summary_of(table_members, table_purchases)
     summary_df.write.mode("overwrite").parquet(f"{out}/customer_purchase_summary")
     published = spark.read.parquet(f"{out}/customer_purchase_summary").orderBy(F.col("total_spent").desc(), "customer_id")
     published.createOrReplaceTempView("customer_purchase_summary")
-    export_high_value(high_value_of(published), f"{out}/exports", logical_time)
-    business_summary_of(table_members, table_purchases, published).write.mode("ignore").parquet(f"{out}/business_summary")
+    run_concurrently({
+        "export": lambda: export_high_value(high_value_of(published), f"{out}/exports", logical_time),
+        "business_summary": lambda: business_summary_of(table_members, table_purchases, published)
+        .write.mode("ignore").parquet(f"{out}/business_summary"),
+    })
     return published
 
 
