@@ -1,7 +1,7 @@
 """A Parquet table kept in hash buckets of its key, changed by replacing only the buckets a batch touches.
 
 A merge reads the touched buckets (partition pruning skips the rest), merges the batch into them,
-checkpoints the result to the shared folder and overwrites exactly those bucket partitions. The work per
+stages the result in the shared folder and overwrites exactly those bucket partitions. The work per
 batch grows with the keys the batch touches, not with the table. Merges used here are idempotent
 (replace-by-key, latest-wins), so a batch replayed after a failure leaves the same table.
 
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.sources.workspace import ensure_checkpoint_dir
+from martforge.sources.workspace import stage
 
 BUCKET_COL = "key_bucket"
 
@@ -54,14 +54,13 @@ class BucketedTable:
 
     def merge(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Replace the touched buckets by merge(stored rows of those buckets, batch)."""
-        ensure_checkpoint_dir(self.spark)
         tagged = batch.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
         touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]  # at most `buckets` ids
         if not touched:
             return
         stored = self._read_all()
         part = None if stored is None else stored.filter(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL)
-        merged = merge(part, batch).withColumn(BUCKET_COL, self.bucket_of(F.col(self.key))).checkpoint()
+        merged = stage(merge(part, batch).withColumn(BUCKET_COL, self.bucket_of(F.col(self.key))), "bucket_merge")
         (
             merged.repartition(BUCKET_COL)
             .write.mode("overwrite" if stored is not None else "errorifexists")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,3 +36,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared root."""
     return f"{shared_root(spark)}/martforge/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write df once as Parquet in a fresh folder under the shared root and read it back: the lineage is
+    cut in a single pass, and a lost executor re-reads the file instead of recomputing the plan."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
