@@ -2,7 +2,9 @@
 
 A merge reads the touched buckets (partition pruning skips the rest), merges the batch into them,
 stages the result in the shared folder and overwrites exactly those bucket partitions. The work per
-batch grows with the keys the batch touches, not with the table. Merges used here are idempotent
+batch grows with the keys the batch touches, not with the table. Writes are rebalanced by bucket:
+adaptive execution keeps a bucket's rows together in few files but splits an oversized bucket (one that
+holds a hot key) over several tasks. Merges used here are idempotent
 (replace-by-key, latest-wins), so a batch replayed after a failure leaves the same table.
 
 A bookmark (the largest event time already loaded) is a one-row table next to the data, written only
@@ -46,7 +48,7 @@ class BucketedTable:
         """Initial load: bucket and store every row."""
         (
             df.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
-            .repartition(BUCKET_COL)
+            .hint("rebalance", BUCKET_COL)
             .write.mode("overwrite")
             .partitionBy(BUCKET_COL)
             .parquet(f"{self.path}/data")
@@ -62,7 +64,7 @@ class BucketedTable:
         part = None if stored is None else stored.filter(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL)
         merged = stage(merge(part, batch).withColumn(BUCKET_COL, self.bucket_of(F.col(self.key))), "bucket_merge")
         (
-            merged.repartition(BUCKET_COL)
+            merged.hint("rebalance", BUCKET_COL)
             .write.mode("overwrite" if stored is not None else "errorifexists")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COL)
