@@ -57,17 +57,23 @@ def purchase_rules(members: DataFrame | None = None) -> dict:
     }
 
 
-def loaded_purchases(members: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Purchases that the relational table accepts: required fields present, positive price and quantity,
-    a known member; of rows sharing an id the one with the lowest price is inserted first and the rest
-    are ignored."""
+# Among purchases sharing an id, the one inserted first: lowest price, then the other columns.
+PURCHASE_ORDER = ["price", "product", "quantity", "customer_id", "purchase_date"]
+
+
+def eligible_purchases(members: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchases that pass the table rules: required fields present, positive price and quantity, and a
+    known member (a semi join, so each purchase appears at most once)."""
     ok = F.lit(True)
     for cond in purchase_rules().values():
         ok = ok & ~F.coalesce(cond, F.lit(False))
-    eligible = matched_rows(purchases.filter(ok), members, "customer_id", "id")
-    return first_per_key(eligible, "id", ["price", "product", "quantity", "customer_id", "purchase_date"]).select(
-        *PURCHASE_COLUMNS
-    )
+    return matched_rows(purchases.filter(ok), members, "customer_id", "id")
+
+
+def loaded_purchases(members: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchases that the relational table accepts; of eligible rows sharing an id the one with the
+    lowest price is inserted first and the rest are ignored."""
+    return first_per_key(eligible_purchases(members, purchases), "id", PURCHASE_ORDER).select(*PURCHASE_COLUMNS)
 
 
 def member_summary_of(members: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -145,7 +151,7 @@ def member_purchase_job(spark: SparkSession, members: DataFrame, purchases: Data
     insert_ignore(stored_members, members, "id", ["id"]).write.mode("overwrite").parquet(f"{store}/members_next")
     table_members = spark.read.parquet(f"{store}/members_next")
     stored_purchases = _read_or_empty(spark, f"{store}/purchases", SCHEMAS["member_purchases"])
-    loaded = insert_ignore(stored_purchases, loaded_purchases(table_members, purchases), "id", ["price"])
+    loaded = insert_ignore(stored_purchases, eligible_purchases(table_members, purchases), "id", PURCHASE_ORDER)
     loaded.write.mode("overwrite").parquet(f"{store}/purchases_next")
     table_purchases = spark.read.parquet(f"{store}/purchases_next")
 
