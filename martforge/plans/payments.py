@@ -251,24 +251,22 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_load(source: DataFrame, table: BucketedTable, ts: str = "created_at") -> bool:
-    """Take source rows strictly newer than the table's bookmark, replace the stored rows of their keys
-    (only the hash buckets those keys live in are rewritten), and only then advance the bookmark to the
-    largest time taken. Returns False, writing nothing, when no row is newer. A rerun after a failure
-    before the bookmark moved replaces the same keys with the same rows, so it changes nothing."""
+    """Take source rows strictly newer than the table's bookmark, replace the stored rows of their keys in
+    a new version of the touched buckets, and commit it together with the new bookmark (the largest time
+    taken). Returns False, writing nothing, when no row is newer. A run that fails before its commit
+    leaves table and bookmark unchanged, so rerunning it gives the same table."""
     mark = table.bookmark()
     batch = source.filter(F.col(ts) > F.lit(mark)) if mark is not None else source
     newest = batch.agg(F.max(ts)).first()[0]
     if newest is None:
         log.info("nothing newer than %s", mark)
         return False
-    table.merge(batch, lambda stored, b: b if stored is None else upsert_replace(stored, b, table.key))
-    table.set_bookmark(newest)
+    table.merge(batch, lambda stored, b: b if stored is None else upsert_replace(stored, b, table.key), bookmark=newest)
     return True
 
 
 def initial_load(table: BucketedTable, rows: DataFrame, bookmark: str) -> None:
-    table.write_all(rows)
-    table.set_bookmark(dt.datetime.fromisoformat(bookmark).replace(tzinfo=dt.timezone.utc))
+    table.write_all(rows, bookmark=dt.datetime.fromisoformat(bookmark).replace(tzinfo=dt.timezone.utc))
 
 
 def incremental_payment_upsert(spark: SparkSession, source_dir: str, bookmark: str = BOOKMARK) -> DataFrame:

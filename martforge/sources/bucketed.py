@@ -1,14 +1,15 @@
-"""A Parquet table kept in hash buckets of its key, changed by replacing only the buckets a batch touches.
-
-A merge reads the touched buckets (partition pruning skips the rest), merges the batch into them,
-stages the result in the shared folder and overwrites exactly those bucket partitions. The work per
-batch grows with the keys the batch touches, not with the table. Writes are rebalanced by bucket:
-adaptive execution keeps a bucket's rows together in few files but splits an oversized bucket (one that
-holds a hot key) over several tasks. Merges used here are idempotent
-(replace-by-key, latest-wins), so a batch replayed after a failure leaves the same table.
-
-A bookmark (the largest event time already loaded) is a one-row table next to the data, written only
-after the data write succeeded.
+"""A Parquet table kept in hash buckets of its key and changed copy-on-write, one bucket at a time.
+
+Each change writes the buckets it touches into a new version folder and then commits a manifest version:
+one row per bucket naming the folder that holds its current rows, plus the bookmark (the largest event
+time loaded). Readers follow the latest manifest, so a run that fails before its commit leaves the
+previous table and bookmark exactly as they were, and no file a reader may still use is overwritten.
+
+The work per change grows with the keys it touches, not with the table: a merge reads only the touched
+buckets' folders, stages the merged rows in the shared folder and writes them once. Writes are rebalanced
+by bucket, so adaptive execution keeps a bucket's rows in few files but splits a bucket that holds a hot
+key over several tasks. The merges used here are idempotent (replace by key, latest wins), so a batch
+replayed after a failure leaves the same table.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from martforge.sources.workspace import stage
 
 BUCKET_COL = "key_bucket"
+MANIFEST_SCHEMA = "bucket int, folder string, bookmark timestamp, version bigint"
 
 
 @dataclass
@@ -34,50 +36,73 @@ class BucketedTable:
     def bucket_of(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _read_all(self) -> DataFrame | None:
+    # ---- manifest ----------------------------------------------------------------------------------
+
+    def _manifest(self) -> list | None:
+        """Rows of the latest committed manifest version (at most `buckets` rows), or None."""
         try:
-            return self.spark.read.parquet(f"{self.path}/data")
-        except Exception:  # nothing stored yet
+            versions = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.path}/manifest")
+            latest = versions.agg(F.max("version")).first()[0]
+        except Exception:  # nothing committed yet
             return None
+        if latest is None:
+            return None
+        return versions.filter(F.col("version") == latest).collect()
 
-    def read(self) -> DataFrame | None:
-        stored = self._read_all()
-        return None if stored is None else stored.drop(BUCKET_COL)
-
-    def write_all(self, df: DataFrame) -> None:
-        """Initial load: bucket and store every row."""
+    def _commit(self, folders: dict[int, str], bookmark, version: int) -> None:
+        rows = [(b, f, bookmark, version) for b, f in sorted(folders.items())]
         (
-            df.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
-            .hint("rebalance", BUCKET_COL)
-            .write.mode("overwrite")
-            .partitionBy(BUCKET_COL)
-            .parquet(f"{self.path}/data")
+            self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+            .coalesce(1)
+            .write.mode("append")
+            .partitionBy("version")
+            .parquet(f"{self.path}/manifest")
         )
 
-    def merge(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Replace the touched buckets by merge(stored rows of those buckets, batch)."""
-        tagged = batch.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
-        touched = [r[0] for r in tagged.select(BUCKET_COL).distinct().collect()]  # at most `buckets` ids
-        if not touched:
-            return
-        stored = self._read_all()
-        part = None if stored is None else stored.filter(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL)
-        merged = stage(merge(part, batch).withColumn(BUCKET_COL, self.bucket_of(F.col(self.key))), "bucket_merge")
-        (
-            merged.hint("rebalance", BUCKET_COL)
-            .write.mode("overwrite" if stored is not None else "errorifexists")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
-            .parquet(f"{self.path}/data")
-        )
+    def version(self) -> int | None:
+        rows = self._manifest()
+        return None if not rows else rows[0]["version"]
 
     def bookmark(self):
-        try:
-            return self.spark.read.schema("bookmark timestamp").parquet(f"{self.path}/bookmark").first()[0]
-        except Exception:  # no bookmark stored yet
-            return None
+        rows = self._manifest()
+        return None if not rows else rows[0]["bookmark"]
 
-    def set_bookmark(self, value) -> None:
-        self.spark.range(1).select(F.lit(value).cast("timestamp").alias("bookmark")).write.mode("overwrite").parquet(
-            f"{self.path}/bookmark"
-        )
+    # ---- data --------------------------------------------------------------------------------------
+
+    def _read_buckets(self, rows, buckets: set[int] | None = None) -> DataFrame | None:
+        dirs = [f"{r['folder']}/{BUCKET_COL}={r['bucket']}" for r in rows if buckets is None or r["bucket"] in buckets]
+        return self.spark.read.parquet(*dirs) if dirs else None
+
+    def read(self) -> DataFrame | None:
+        rows = self._manifest()
+        return None if not rows else self._read_buckets(rows)
+
+    def _write_version(self, df: DataFrame, version: int) -> tuple[str, set[int]]:
+        folder = f"{self.path}/v{version:08d}"
+        staged = stage(df.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key))), "bucket_merge")
+        staged.hint("rebalance", BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder)
+        written = {r[0] for r in staged.select(BUCKET_COL).distinct().collect()}  # at most `buckets` ids
+        return folder, written
+
+    def write_all(self, df: DataFrame, bookmark=None) -> None:
+        """Initial load: bucket and store every row as version 0."""
+        folder, written = self._write_version(df, 0)
+        self._commit({b: folder for b in written}, bookmark, 0)
+
+    def merge(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+              bookmark=None) -> None:
+        """Replace the touched buckets by merge(their stored rows, batch) in a new version, then commit
+        the manifest (with the bookmark, when given) in one step. A version folder is only ever written
+        before its manifest exists, so rewriting it after a failed attempt touches nothing readers use."""
+        rows = self._manifest() or []
+        current = {r["bucket"]: r["folder"] for r in rows}
+        touched = {r[0] for r in batch.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()}
+        if not touched:
+            return
+        stored = self._read_buckets(rows, touched)
+        version = (rows[0]["version"] + 1) if rows else 0
+        folder, written = self._write_version(merge(stored, batch), version)
+        folders = {b: f for b, f in current.items() if b not in touched}
+        folders.update({b: folder for b in written})
+        kept_mark = rows[0]["bookmark"] if rows else None
+        self._commit(folders, bookmark if bookmark is not None else kept_mark, version)

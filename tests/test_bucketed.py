@@ -1,11 +1,12 @@
 import datetime as dt
-import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from martforge.operators.merges import upsert_replace
 from martforge.plans.payments import incremental_load, initial_load
-from martforge.sources.bucketed import BUCKET_COL, BucketedTable
+from martforge.sources.bucketed import BucketedTable
 from martforge.sources.workspace import run_folder
 
 SCHEMA = "k string, v int, t timestamp"
@@ -18,7 +19,7 @@ def _t(h):
 def test_merge_rewrites_only_touched_buckets_and_replays_cleanly(spark):
     table = BucketedTable(spark, run_folder(spark, "bucket-test"), "k", buckets=8)
     table.write_all(spark.createDataFrame([(f"c{i}", i, _t(0)) for i in range(40)] + [(None, -1, _t(0))], SCHEMA))
-    before = {r[BUCKET_COL]: r["n"] for r in spark.read.parquet(f"{table.path}/data").groupBy(BUCKET_COL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    before = {r.bucket: r.folder for r in table._manifest()}
     batch = spark.createDataFrame([("c3", 300, _t(5)), ("c3", 301, _t(6)), ("new", 7, _t(5))], SCHEMA)
 
     def replace(stored, b):
@@ -31,9 +32,23 @@ def test_merge_rewrites_only_touched_buckets_and_replays_cleanly(spark):
     assert ("c3", 300) in once and ("c3", 301) in once and ("c3", 3) not in once and ("", -1) in once
     assert len(once) == 41 + 2
     touched = {r[0] for r in batch.select(table.bucket_of(F.col("k"))).collect()}
-    files = {b: os.listdir(f"{table.path}/data/{BUCKET_COL}={b}") for b in before}
-    untouched = [b for b in before if b not in touched]
-    assert untouched and all(files[b] for b in untouched)
+    after = {r.bucket: r.folder for r in table._manifest()}
+    assert table.version() == 2
+    assert all(after[b] == before[b] for b in before if b not in touched)  # untouched buckets keep their files
+    assert all(after[b].endswith("v00000002") for b in touched)
+
+
+def test_failed_merge_leaves_the_committed_table(spark):
+    table = BucketedTable(spark, run_folder(spark, "bucket-fail"), "k", buckets=4)
+    table.write_all(spark.createDataFrame([("a", 1, _t(0)), ("b", 2, _t(0))], SCHEMA), bookmark=_t(0))
+
+    def broken(stored, b):
+        raise RuntimeError("merge failed")  # a failure before the commit, made up for the test
+
+    with pytest.raises(RuntimeError):
+        table.merge(spark.createDataFrame([("a", 9, _t(1))], SCHEMA), broken, bookmark=_t(1))
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [("a", 1), ("b", 2)]
+    assert table.bookmark() == _t(0)
 
 
 def test_incremental_load_stops_and_advances(spark):
