@@ -23,6 +23,7 @@ MONEY = "decimal(30,6)"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -159,6 +160,7 @@ DATE_LABEL_FORMATS = {
 
 
 def date_labels(ts: str | Column) -> dict[str, Column]:
+    """Labels of a logical time: the day, the compact day, a run-file stamp and the ISO instant."""
     c = col_of(ts)
     return {name: F.date_format(c, fmt) for name, fmt in DATE_LABEL_FORMATS.items()}
 
@@ -169,10 +171,12 @@ def shift_days(d: str | Column, days: int) -> Column:
 
 
 def minus_interval(ts: str | Column, days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
+    """An instant moved back by whole days, hours and minutes."""
     return col_of(ts) - F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes))
 
 
 def fill_null(c: str | Column, default) -> Column:
+    """The value, or a default where it is NULL."""
     return F.coalesce(col_of(c), F.lit(default))
 
 

@@ -53,8 +53,10 @@ def count_rows(df: DataFrame, *conditions: tuple[str, Column]) -> DataFrame:
 
 
 def sum_or_zero(c: str | Column) -> Column:
+    """Sum that is 0, not NULL, for a group without values."""
     return F.coalesce(F.sum(c), F.lit(0))
 
 
 def per_key(df: DataFrame, keys: Sequence[str], **aggs: Column) -> DataFrame:
+    """Aggregate by keys with named aggregate expressions."""
     return df.groupBy(*keys).agg(*[v.alias(k) for k, v in aggs.items()])

@@ -18,11 +18,13 @@ class CheckFailed(RuntimeError):
 
 
 def simple_type(dtype) -> str:
+    """A column type as Spark names it in short form ('int', 'double', 'string')."""
     name = dtype.simpleString()
     return SIMPLE_TYPE_NAMES.get(name, name)
 
 
 def missing_condition(df: DataFrame, column: str) -> Column:
+    """NULL, or NaN for floating columns."""
     c = F.col(column)
     dtype = df.schema[column].dataType.simpleString()
     return c.isNull() | F.isnan(c) if dtype in ("double", "float") else c.isNull()

@@ -9,7 +9,7 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import pct_change, pct_share
@@ -35,12 +35,13 @@ def clean_holders(holders: DataFrame) -> DataFrame:
     return holders.filter(~incomplete(holders, COLUMNS))
 
 
-def _mean2(c: str) -> F.Column:
+def _mean2(c: str) -> Column:
     """Mean rounded half up to 2 decimals, computed exactly on decimals."""
     return F.round(F.avg(F.col(c).cast(EXACT)), 2).cast("double")
 
 
 def cohort_stats(clean: DataFrame, dimension: str, with_children: bool) -> DataFrame:
+    """Charge, age and BMI statistics per value of one dimension, rounded half up to cents."""
     return clean.groupBy(F.col(dimension).alias("cohort")).agg(
         F.count(F.lit(1)).alias("charges_count"),
         _mean2("charges").alias("charges_mean"),
@@ -65,6 +66,7 @@ def order_report(report: DataFrame) -> DataFrame:
 
 
 def cleaning_report_of(holders: DataFrame) -> DataFrame:
+    """Rows before and after dropping incomplete records, retention in percent, and means of the kept rows."""
     missing = incomplete(holders, COLUMNS)
 
     def kept(c: str):
@@ -115,6 +117,7 @@ def regional_spread_of(clean: DataFrame) -> DataFrame:
 
 
 def range_checks_of(clean: DataFrame) -> DataFrame:
+    """Plausibility rules over cleaned records: negative age, BMI outside [10, 60], negative charges."""
     return rule_counts(clean, {
         "negative_age": F.col("age") < 0,
         "bmi_out_of_range": (F.col("bmi") < 10) | (F.col("bmi") > 60),
@@ -178,26 +181,32 @@ _REPORT_SCHEMA = (
 
 
 def insurance_cohort_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the full insurance report job and return its smoker and region statistics."""
     return insurance_report_job(spark, _holders(spark, source_dir), run_folder(spark, "insurance_report"))
 
 
 def insurance_cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many records the cleaning step keeps and removes, with overview means."""
     return cleaning_report_of(_holders(spark, source_dir))
 
 
 def smoker_premium_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean charges of smokers against non-smokers and the premium in percent."""
     return smoker_uplift_of(clean_holders(_holders(spark, source_dir)))
 
 
 def regional_charge_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most and least expensive regions by mean charge and the gap between them."""
     return regional_spread_of(clean_holders(_holders(spark, source_dir)))
 
 
 def insurance_range_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the plausibility rules among cleaned records."""
     return range_checks_of(clean_holders(_holders(spark, source_dir)))
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, type and missing values of every column of the raw insurance table."""
     return profile_table(_holders(spark, source_dir))
 
 
@@ -240,6 +249,7 @@ def fit_charges_model(train: DataFrame) -> PipelineModel:
 
 
 def score_charges(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Predict charges for rows with the fitted (or a loaded) model."""
     return model.transform(_features(rows)).select(*COLUMNS, "predicted_charges")
 
 

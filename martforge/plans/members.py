@@ -99,11 +99,13 @@ def member_summary_of(members: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The per-member purchase summary over the loaded purchases."""
     members, purchases = _tables(spark, source_dir)
     return member_summary_of(members, loaded_purchases(members, purchases))
 
 
 def high_value_of(summary_df: DataFrame, min_spent: float = MIN_SPENT, min_purchases: int = MIN_PURCHASES) -> DataFrame:
+    """Members reaching the spend and purchase-count minimums, highest spend first."""
     return (
         summary_df.filter((F.col("total_spent") >= min_spent) & (F.col("total_purchases") >= min_purchases))
         .select("customer_id", "name", "email", "total_purchases", "total_spent")
@@ -112,6 +114,7 @@ def high_value_of(summary_df: DataFrame, min_spent: float = MIN_SPENT, min_purch
 
 
 def spend_segments_of(summary_df: DataFrame) -> DataFrame:
+    """Members per spend tier (VIP, Regular, Occasional) with their mean spend."""
     return summary_df.groupBy(tier("total_spent", SPEND_TIERS, "Occasional").alias("segment")).agg(
         F.count(F.lit(1)).alias("customer_count"), F.avg(F.col("total_spent").cast("double")).alias("avg_spent")
     )
@@ -181,12 +184,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def member_purchase_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the member purchase job and return the published per-member summary."""
     members, purchases = _tables(spark, source_dir)
     return member_purchase_job(spark, members, purchases, run_folder(spark, "member_purchases"),
                                dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc))
 
 
 def daily_purchase_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers, purchases, revenue and mean unit price per UTC purchase day."""
     members, purchases = _tables(spark, source_dir)
     return loaded_purchases(members, purchases).groupBy(utc_day("purchase_date").alias("purchase_day")).agg(
         F.count_distinct("customer_id").alias("unique_customers"),
@@ -212,14 +217,17 @@ def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def high_value_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members with at least 100 spent over at least two purchases."""
     return high_value_of(summary(spark, source_dir))
 
 
 def spend_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend tiers of every member, purchases or not."""
     return spend_segments_of(summary(spark, source_dir))
 
 
 def member_business_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one-row business summary with spend segments nested as a list."""
     members, purchases = _tables(spark, source_dir)
     loaded = loaded_purchases(members, purchases)
     return business_summary_of(members, loaded, member_summary_of(members, loaded))
@@ -245,6 +253,7 @@ def initial_buckets_of(members: DataFrame) -> DataFrame:
 
 
 def member_initial_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members per name-initial range, for splitting work."""
     return initial_buckets_of(read_table(spark, source_dir, "members"))
 
 
@@ -349,6 +358,7 @@ def constraint_violations_of(members: DataFrame, purchases: DataFrame) -> DataFr
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of both relational tables that break their declared rules."""
     return constraint_violations_of(*_tables(spark, source_dir))
 
 

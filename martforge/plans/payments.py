@@ -7,7 +7,7 @@ import datetime as dt
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import nan_to_null, utc_day
@@ -30,7 +30,7 @@ def _payments(spark, source_dir):
     return read_table(spark, source_dir, "payments")
 
 
-def positive_amount() -> F.Column:
+def positive_amount() -> Column:
     """amount > 0; NULL and NaN are not positive (Spark orders NaN above every number)."""
     return F.coalesce((F.col("amount") > 0) & ~F.isnan("amount"), F.lit(False))
 
@@ -79,6 +79,7 @@ def monitored_filter_report(spark: SparkSession, payments: DataFrame, out: str)
 
 
 def monitored_payment_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep positive payments and report how many were rejected."""
     return monitored_filter_report(spark, _payments(spark, source_dir), run_folder(spark, "positive_payments"))
 
 
@@ -107,6 +108,7 @@ def lineage_audited_clean_of(spark: SparkSession, payments: DataFrame, out: str,
 
 
 def lineage_audited_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep positive payments and record the run's lineage."""
     return lineage_audited_clean_of(spark, _payments(spark, source_dir), run_folder(spark, "lineage_clean"))
 
 
@@ -141,13 +143,14 @@ def payment_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
-def daily_interval_start(ts: str, offset_hours: int = INTERVAL_OFFSET_HOURS) -> F.Column:
+def daily_interval_start(ts: str, offset_hours: int = INTERVAL_OFFSET_HOURS) -> Column:
     """Start of the daily interval beginning at `offset_hours` UTC that contains ts (NULL stays NULL)."""
     offset = F.make_dt_interval(F.lit(0), F.lit(offset_hours))
     return F.date_trunc("day", F.col(ts) - offset) + offset
 
 
 def assign_intervals_of(payments: DataFrame, offset_hours: int = INTERVAL_OFFSET_HOURS) -> DataFrame:
+    """Each payment with the daily data interval, starting at the offset hour, that holds its event time."""
     start = daily_interval_start("transaction_date", offset_hours)
     return payments.select(
         "payment_id", "transaction_date", start.alias("interval_start"),
@@ -156,6 +159,7 @@ def assign_intervals_of(payments: DataFrame, offset_hours: int = INTERVAL_OFFSET
 
 
 def assign_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily data intervals starting 06:00 UTC for every payment."""
     return assign_intervals_of(_payments(spark, source_dir))
 
 
@@ -177,6 +181,7 @@ def multi_grain_totals_of(payments: DataFrame) -> DataFrame:
 
 
 def multi_grain_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment totals per hour, day and Monday week."""
     return multi_grain_totals_of(_payments(spark, source_dir))
 
 
@@ -191,6 +196,7 @@ def approx_daily_customers_of(payments: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact payments and approximate distinct customers per UTC day."""
     return approx_daily_customers_of(_payments(spark, source_dir))
 
 
@@ -221,6 +227,7 @@ def status_funnel_of(payments: DataFrame) -> DataFrame:
 
 
 def payment_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct payments per day by normalised status, with refund and failure rates."""
     return status_funnel_of(_payments(spark, source_dir))
 
 
@@ -244,6 +251,7 @@ def arrival_profile_of(payments: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late payments arrive after their event time, per day."""
     return arrival_profile_of(_payments(spark, source_dir))
 
 
@@ -266,6 +274,7 @@ def incremental_load(source: DataFrame, table: BucketedTable, ts: str = "created
 
 
 def initial_load(table: BucketedTable, rows: DataFrame, bookmark: str) -> None:
+    """Store the rows known at the bookmark as the first version, with that bookmark."""
     table.write_all(rows, bookmark=dt.datetime.fromisoformat(bookmark).replace(tzinfo=dt.timezone.utc))
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import MONEY, clean_upper, money_product, nan_to_null, strict_date, utc_day
@@ -90,10 +90,12 @@ def daily_category_db_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily summary table: rounded revenue and lines per exact sale day."""
     return daily_sales_of(_sales(spark, source_dir))
 
 
 def daily_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unrounded revenue and lines per sale day and normalised category."""
     return daily_category_revenue_of(_sales(spark, source_dir))
 
 
@@ -160,6 +162,7 @@ def catch_up(spark: SparkSession, sales: DataFrame, output: str, start: str, as_
 
 
 def daily_sales_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catch up the daily sales totals of 2024 into a day-partitioned output and return them."""
     out = run_folder(spark, "daily_sales")
     return catch_up(spark, _sales(spark, source_dir), out, CATCHUP_START, CATCHUP_AS_OF)
 
@@ -168,6 +171,7 @@ def daily_sales_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_customers_of(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The k customers with the highest revenue, ties by id, ranked."""
     revenue = F.col("quantity") * nan_to_null("price")
     per_customer = (
         sales.filter(F.col("customer_id").isNotNull() & revenue.isNotNull())
@@ -178,6 +182,7 @@ def top_customers_of(sales: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five customers with the highest sales revenue."""
     return top_customers_of(_sales(spark, source_dir))
 
 
@@ -189,6 +194,7 @@ def high_price_spend(spark: SparkSession, source_dir: str, threshold: float = 10
 
 def price_band_filter(spark: SparkSession, source_dir: str, min_value: float = 50, max_value: float = 500,
                       column: str = "price") -> DataFrame:
+    """Sales lines whose unit price lies in the inclusive band."""
     return filter_between(_sales(spark, source_dir), column, min_value, max_value)
 
 
@@ -251,12 +257,13 @@ def customer_engagement_of(customers: DataFrame, payments: DataFrame, sales: Dat
 
 
 def customer_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment activity and purchase totals for every customer of the master."""
     return customer_engagement_of(
         read_table(spark, source_dir, "shop_customers"), read_table(spark, source_dir, "payments"), _sales(spark, source_dir)
     )
 
 
-def _month_index(d) -> F.Column:
+def _month_index(d) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
@@ -289,10 +296,11 @@ def cohort_retention_of(customers: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registration cohorts and their monthly paying share."""
     return cohort_retention_of(read_table(spark, source_dir, "shop_customers"), read_table(spark, source_dir, "payments"))
 
 
-def normalise_text(c) -> F.Column:
+def normalise_text(c) -> Column:
     """Trim, lower-case and collapse inner white-space runs (Unicode white space) to one space."""
     collapsed = F.regexp_replace(F.lower(F.col(c) if isinstance(c, str) else c), r"(?U)\s+", " ")
     return F.regexp_replace(collapsed, r"^ | $", "")
@@ -320,6 +328,7 @@ def identity_clusters_of(customers: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids grouped by shared e-mail or shared name and city."""
     return identity_clusters_of(read_table(spark, source_dir, "shop_customers"))
 
 
@@ -330,6 +339,7 @@ _PRICE = "CASE WHEN isnan(price) THEN NULL ELSE price END"
 
 
 def duck_iso_day(c: str) -> str:
+    """DuckDB text that reads an exact ISO day or gives NULL."""
     return _ISO.format(c=c)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import ASCII_SPACE_RUN, decimal_or_null, strict_date, whole_or_null
@@ -28,6 +28,7 @@ def word_count_of(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def word_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word counts over all free-text note lines."""
     return word_count_of(read_table(spark, source_dir, "text_lines"))
 
 
@@ -44,10 +45,11 @@ def price_records_of(lines: DataFrame, threshold: float = 1000) -> DataFrame:
 
 
 def text_record_price_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export lines read as plain comma-split records priced above 1000."""
     return price_records_of(read_table(spark, source_dir, "csv_lines"))
 
 
-def _unquote(field: F.Column) -> F.Column:
+def _unquote(field: Column) -> Column:
     """A field wholly enclosed in double quotes loses them; an empty field is NULL."""
     inner = F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)
     text = F.when(field.rlike(r'(?s)^".*"\z'), inner).otherwise(field)
@@ -96,6 +98,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def raw_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw export lines parsed under the sales schema, bad lines quarantined."""
     return ingest_csv_lines(spark, read_table(spark, source_dir, "csv_lines"), run_folder(spark, "csv_ingest"))
 
 

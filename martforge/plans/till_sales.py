@@ -82,6 +82,7 @@ def store_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def grouped_metric(spark: SparkSession, source_dir: str, group_by: str = "store", metric: str = "quantity_sold",
                    operation: str = "mean") -> DataFrame:
+    """One metric by one key with a checked operation (default: mean quantity per store)."""
     return grouped_metric_of(_till(spark, source_dir), group_by, metric, operation)
 
 
@@ -101,6 +102,7 @@ def top_products_of(till: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-selling products by revenue per normalised category."""
     return top_products_of(_till(spark, source_dir))
 
 
@@ -117,6 +119,7 @@ def spend_quantiles_of(till: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def approx_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile line revenue per category."""
     return spend_quantiles_of(_till(spark, source_dir))
 
 
@@ -130,6 +133,7 @@ def stale_files_of(till: DataFrame, as_of: str = STALE_AS_OF, days: int = 7) ->
 
 
 def stale_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shift files whose embedded timestamp is over a week older than the as-of time."""
     return stale_files_of(_till(spark, source_dir))
 
 
@@ -155,6 +159,7 @@ def shift_comparison_of(till: DataFrame) -> DataFrame:
 
 
 def store_shift_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shift files, lines and revenue per store and shift."""
     return shift_comparison_of(_till(spark, source_dir))
 
 
