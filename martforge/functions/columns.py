@@ -129,6 +129,21 @@ def format_money(c: str | Column, decimals: int = 2) -> Column:
     return F.concat(F.lit("$"), F.format_number(F.round(col_of(c), decimals), decimals))
 
 
+def format_pct(c: str | Column, decimals: int = 1) -> Column:
+    """A share or change already in percent, as text with a percent sign (rounded half up first)."""
+    return F.concat(F.format_number(F.round(col_of(c), decimals), decimals), F.lit("%"))
+
+
+def pad_right(c: str | Column, width: int) -> Column:
+    """Text padded with spaces to a fixed width, for aligned report lines."""
+    return F.rpad(col_of(c), width, " ")
+
+
+def join_values(c: str | Column, sep: str = ", ") -> Column:
+    """Aggregate: the sorted distinct values of a group joined into one text."""
+    return F.array_join(F.sort_array(F.collect_set(col_of(c))), sep)
+
+
 def rows_to_json(*cols: str) -> Column:
     """Fold a group's rows into one JSON array of objects, sorted so the text is deterministic."""
     return F.to_json(F.sort_array(F.collect_list(F.struct(*cols))))

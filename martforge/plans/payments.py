@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import nan_to_null, utc_day
+from martforge.functions.intervals import daily_at
 from martforge.operators.merges import upsert_replace
 from martforge.operators.quality import CheckFailed, filter_with_metrics, invalid_with_reasons
 from martforge.sources.bucketed import BucketedTable
@@ -143,19 +144,11 @@ def payment_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
-def daily_interval_start(ts: str, offset_hours: int = INTERVAL_OFFSET_HOURS) -> Column:
-    """Start of the daily interval beginning at `offset_hours` UTC that contains ts (NULL stays NULL)."""
-    offset = F.make_dt_interval(F.lit(0), F.lit(offset_hours))
-    return F.date_trunc("day", F.col(ts) - offset) + offset
-
-
-def assign_intervals_of(payments: DataFrame, offset_hours: int = INTERVAL_OFFSET_HOURS) -> DataFrame:
-    """Each payment with the daily data interval, starting at the offset hour, that holds its event time."""
-    start = daily_interval_start("transaction_date", offset_hours)
-    return payments.select(
-        "payment_id", "transaction_date", start.alias("interval_start"),
-        (start + F.make_dt_interval(F.lit(1))).alias("interval_end"),
-    )
+def assign_intervals_of(payments: DataFrame, offset_hours: int = INTERVAL_OFFSET_HOURS, schedule=None) -> DataFrame:
+    """Each payment with the data interval that holds its event time: by default daily from the offset
+    hour; any schedule of `functions.intervals` can be passed instead (NULL times get NULL intervals)."""
+    start, end = (schedule or (lambda t: daily_at(t, offset_hours)))("transaction_date")
+    return payments.select("payment_id", "transaction_date", start.alias("interval_start"), end.alias("interval_end"))
 
 
 def assign_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
