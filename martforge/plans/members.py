@@ -233,6 +233,33 @@ def member_business_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return business_summary_of(members, loaded, member_summary_of(members, loaded))
 
 
+CHURN_AS_OF = "2025-01-01 00:00:00"
+
+
+def churn_risk_of(loaded: DataFrame, as_of: str = CHURN_AS_OF, factor: float = 2.0) -> DataFrame:
+    """Members with at least two dated purchases: days since the last one, mean days between purchases
+    ((last - first) / (n - 1), so no per-member ordering is needed and a very active member costs no more
+    than others), and whether the silence exceeds `factor` times the usual gap."""
+    day = 86_400_000_000
+    dated = loaded.filter(F.col("purchase_date").isNotNull())
+    per_member = dated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.min("purchase_date").alias("first"),
+        F.max("purchase_date").alias("last_purchase_date"),
+    ).filter(F.col("purchases") >= 2)
+    gap = (F.unix_micros("last_purchase_date") - F.unix_micros("first")) / day / (F.col("purchases") - 1)
+    since = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("last_purchase_date")) / day
+    return per_member.select(
+        "customer_id", "purchases", "last_purchase_date", gap.alias("mean_gap_days"), since.alias("days_since_last"),
+    ).withColumn("at_risk", F.col("days_since_last") > factor * F.col("mean_gap_days"))
+
+
+def member_churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members whose silence since their last loaded purchase exceeds twice their usual gap."""
+    members, purchases = _tables(spark, source_dir)
+    return churn_risk_of(loaded_purchases(members, purchases))
+
+
 # ---- member changes ---------------------------------------------------------------------------------
 
 BUCKETS = [("A-F", "A", "F"), ("G-M", "G", "M"), ("N-S", "N", "S"), ("T-Z", "T", "Z")]  # name-initial ranges
@@ -481,3 +508,15 @@ FROM member_purchases
 """
 
 JSON_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM member_purchases"
+
+MEMBER_CHURN_RISK_SQL = f"""
+WITH l AS ({LOADED_PURCHASES_SQL}),
+m AS (SELECT customer_id, count(*) AS purchases, min(purchase_date) AS first, max(purchase_date) AS last_purchase_date
+      FROM l WHERE purchase_date IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2)
+SELECT customer_id, purchases, last_purchase_date,
+       (epoch_us(last_purchase_date) - epoch_us(first)) / 86400000000.0 / (purchases - 1) AS mean_gap_days,
+       (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_purchase_date)) / 86400000000.0 AS days_since_last,
+       (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_purchase_date)) / 86400000000.0
+         > 2 * (epoch_us(last_purchase_date) - epoch_us(first)) / 86400000000.0 / (purchases - 1) AS at_risk
+FROM m
+"""

@@ -21,6 +21,7 @@ CASES = [
     (mb.constraint_violations, mb.CONSTRAINT_VIOLATIONS_SQL, False),
     (mb.row_count_gate_report, mb.ROW_COUNT_GATE_SQL, False),
     (mb.json_export_roundtrip, mb.JSON_EXPORT_ROUNDTRIP_SQL, False),
+    (mb.member_churn_risk, mb.MEMBER_CHURN_RISK_SQL, False),
 ]
 
 
