@@ -61,11 +61,6 @@ def whole_or_null(c: str | Column, type_name: str = "int") -> Column:
     return F.when(c.rlike(WHOLE_TEXT_PATTERN), c.try_cast(type_name))
 
 
-def as_money(c: str | Column) -> Column:
-    """A double amount as an exact decimal, for sums that are rounded afterwards."""
-    return col_of(c).cast(MONEY)
-
-
 def money_product(quantity: str | Column, price: str | Column) -> Column:
     """quantity × price as an exact decimal; NULL when either is NULL or the price is NaN."""
     return col_of(quantity).cast("decimal(12,0)") * nan_to_null(price).cast(MONEY)
@@ -149,16 +144,6 @@ def rows_to_json(*cols: str) -> Column:
     return F.to_json(F.sort_array(F.collect_list(F.struct(*cols))))
 
 
-def any_null(cols: Sequence[str], nan_cols: Sequence[str] = ()) -> Column:
-    """True when any listed column is NULL, or NaN for the double ones."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    for c in nan_cols:
-        cond = cond | F.isnan(F.col(c))
-    return cond
-
-
 def date_parts(ts: str | Column) -> dict[str, Column]:
     """The day an instant falls on, and its day of month."""
     c = col_of(ts)

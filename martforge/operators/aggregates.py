@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +22,6 @@ def grouped_metric(df: DataFrame, group_by: str, metric: str, operation: str = "
     return df.filter(F.col(group_by).isNotNull()).groupBy(group_by).agg(agg.alias("value"))
 
 
-def describe_numeric(column: str, prefix: str | None = None, std: bool = True) -> list[Column]:
-    """count, mean, sample standard deviation, min and max of a column, named `<prefix>_<stat>`."""
-    p = prefix or column
-    c = F.col(column)
-    stats = [F.count(c).alias(f"{p}_count"), F.avg(c).alias(f"{p}_mean")]
-    if std:
-        stats.append(F.stddev_samp(c).alias(f"{p}_std"))
-    return stats + [F.min(c).alias(f"{p}_min"), F.max(c).alias(f"{p}_max")]
-
-
 def rollup_long(df: DataFrame, section: str, key: str, metrics: dict[str, Column]) -> DataFrame:
     """Aggregate by `key` and return long rows (section, metric, group_key, value)."""
     wide = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
@@ -47,16 +35,3 @@ def rollup_long(df: DataFrame, section: str, key: str, metrics: dict[str, Column
     ).select("section", "m.metric", "group_key", "m.value")
 
 
-def count_rows(df: DataFrame, *conditions: tuple[str, Column]) -> DataFrame:
-    """One row: the number of rows and, per named condition, how many rows meet it; one scan."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(c).alias(n) for n, c in conditions])
-
-
-def sum_or_zero(c: str | Column) -> Column:
-    """Sum that is 0, not NULL, for a group without values."""
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
-def per_key(df: DataFrame, keys: Sequence[str], **aggs: Column) -> DataFrame:
-    """Aggregate by keys with named aggregate expressions."""
-    return df.groupBy(*keys).agg(*[v.alias(k) for k, v in aggs.items()])

@@ -22,7 +22,6 @@ log = logging.getLogger(__name__)
 
 CATCHUP_START = "2024-01-01"
 CATCHUP_AS_OF = "2024-12-31"
-SALES_COLUMNS = ["transaction_id", "customer_id", "product_name", "category", "quantity", "price", "transaction_date"]
 
 
 def _sales(spark, source_dir):

@@ -13,7 +13,7 @@ from martforge.functions.columns import clean_upper, embedded_timestamp, money_p
 from martforge.operators.aggregates import grouped_metric as grouped_metric_of
 from martforge.operators.aggregates import rollup_long
 from martforge.operators.transforms import apply_per_batch, top_k_per_group, union_all
-from martforge.sources.files import read_csv_typed, write_csv
+from martforge.sources.files import read_csv_typed, with_source_file, write_csv
 from martforge.sources.tables import read_table
 from martforge.sources.workspace import run_folder
 
@@ -33,7 +33,7 @@ def _till(spark, source_dir):
 
 def read_shift_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Every shift CSV matching a glob as one table, with the file each row came from."""
-    return read_csv_typed(spark, pattern, SHIFT_FILE_SCHEMA).withColumn("source_file", F.col("_metadata.file_name"))
+    return with_source_file(read_csv_typed(spark, pattern, SHIFT_FILE_SCHEMA), "source_file")
 
 
 def category_sales_of(till: DataFrame) -> DataFrame:

@@ -25,14 +25,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make `DataFrame.checkpoint()` write under the shared root, and return that root."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared root."""
     return f"{shared_root(spark)}/martforge/{job}/{uuid.uuid4().hex}"
