@@ -81,8 +81,13 @@ def cascade_delete(parents: DataFrame, children: DataFrame, parent_key: str, chi
     return kept_parents, kept_children
 
 
+def expired(ts: str, cutoff: Column) -> Column:
+    """True for rows whose time is strictly before the cutoff; NULL times never expire."""
+    return F.coalesce(F.col(ts) < cutoff, F.lit(False))
+
+
 def apply_retention(df: DataFrame, ts: str, cutoff: Column) -> tuple[DataFrame, Column]:
     """Rows with `ts` strictly before the cutoff are removed; NULL times stay. Returns the remaining rows
     and the condition that marks a removed row (for counting in the same scan)."""
-    removed = F.coalesce(F.col(ts) < cutoff, F.lit(False))
+    removed = expired(ts, cutoff)
     return df.filter(~removed), removed

@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import SPEND_TIERS, STATUS_VIP_ABOVE, tier, utc_day
@@ -298,14 +298,16 @@ def member_status_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the changes, write the members table with only changed rows touched, log the count."""
     members, purchases = _tables(spark, source_dir)
     changes = status_changes_of(members, member_summary_of(members, loaded_purchases(members, purchases)))
-    updated = members.join(changes.select("id", "new_status", "changed"), "id").select(
-        *[F.when(F.col("changed"), F.col("new_status")).otherwise(F.col("status")).alias("status") if c == "status"
-          else F.col(c) for c in members.columns]
+    changed = Observation("changed")
+    updated = (
+        members.join(changes.select("id", "new_status", "changed"), "id")
+        .observe(changed, F.count_if(F.col("changed")).alias("n"))
+        .select(*[F.when(F.col("changed"), F.col("new_status")).otherwise(F.col("status")).alias("status")
+                  if c == "status" else F.col(c) for c in members.columns])
     )
     out = run_folder(spark, "member_status")
-    obs_changed = changes.filter("changed").agg(F.count(F.lit(1)).alias("n"))
     updated.write.mode("overwrite").parquet(out)
-    log.info("%s: %d members changed status", dt.datetime.now(dt.timezone.utc).isoformat(), obs_changed.first()["n"])
+    log.info("%s: %d members changed status", dt.datetime.now(dt.timezone.utc).isoformat(), changed.get["n"])
     return changes
 
 

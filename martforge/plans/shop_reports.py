@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import MONEY, clean_upper, money_product, nan_to_null, strict_date, utc_day
@@ -211,13 +211,13 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 def dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the de-duplicated sales lines, log how many rows were removed, return the written table."""
-    sales = _sales(spark, source_dir)
     out = run_folder(spark, "dedup_transactions")
-    dedup_rows(sales).write.mode("overwrite").parquet(out)
-    kept = spark.read.parquet(out)
-    counts = sales.agg(F.count(F.lit(1)).alias("n")).crossJoin(kept.agg(F.count(F.lit(1)).alias("k"))).first()
-    log.info("removed %d repeated rows of %d", counts["n"] - counts["k"], counts["n"])
-    return kept
+    rows_in, rows_out = Observation("rows_in"), Observation("rows_out")
+    sales = _sales(spark, source_dir).observe(rows_in, F.count(F.lit(1)).alias("n"))
+    dedup_rows(sales).observe(rows_out, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(out)
+    n_in, n_out = rows_in.get["n"], rows_out.get["n"]
+    log.info("removed %d repeated rows of %d", n_in - n_out, n_in)
+    return spark.read.parquet(out)
 
 
 # ---- engagement, cohorts, identity ----------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import ASCII_SPACE_RUN, decimal_or_null, strict_date, whole_or_null
@@ -77,26 +77,26 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 def ingest_csv_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Write well-formed rows and quarantine lines with a wrong field count (with file and line number),
     log parsed, skipped and quarantined counts, and return the parsed rows."""
-    parsed = parse_csv_lines(lines)
-    parsed.withColumn("ok", F.col("n_fields") == SALES_FIELDS).write.mode("overwrite").partitionBy("ok").parquet(f"{out}/parsed")
+    counts_in, counts_out = Observation("lines"), Observation("parsed")
+    parsed = parse_csv_lines(lines.observe(counts_in, F.count(F.lit(1)).alias("n")))
+    ok = F.col("n_fields") == SALES_FIELDS
+    (
+        parsed.observe(counts_out, F.count_if(ok).alias("parsed"), F.count_if(~ok).alias("quarantined"))
+        .withColumn("ok", ok)
+        .write.mode("overwrite")
+        .partitionBy("ok")
+        .parquet(f"{out}/parsed")
+    )
+    n, got = counts_in.get["n"], counts_out.get
+    log.info("csv lines: %d parsed, %d skipped, %d quarantined (quarantine: %s/parsed/ok=false)",
+             got["parsed"], n - got["parsed"] - got["quarantined"], got["quarantined"], out)
     rows = spark.read.parquet(f"{out}/parsed/ok=true").drop("line", "n_fields")
-    quarantined = spark.read.parquet(f"{out}/parsed/ok=false") if _exists(spark, f"{out}/parsed/ok=false") else None
-    counts = lines.agg(F.count(F.lit(1))).first()[0], rows.count(), quarantined.count() if quarantined is not None else 0
-    log.info("csv lines: %d parsed, %d skipped, %d quarantined", counts[1], counts[0] - counts[1] - counts[2], counts[2])
     return rows.select(
         "source_file", "line_no", "transaction_id", "customer_id", "product_name", "category", "quantity", "price",
         "transaction_date",
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # no row landed in that partition
-        return False
-
-
 def raw_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw export lines parsed under the sales schema, bad lines quarantined."""
     return ingest_csv_lines(spark, read_table(spark, source_dir, "csv_lines"), run_folder(spark, "csv_ingest"))
