@@ -122,3 +122,42 @@ def test_raw_csv_edge_lines(spark):
     assert (parsed[2].product_name, parsed[2].quantity, parsed[2].price, parsed[2].transaction_date) == ("Desk, oak", None, None, None)
     assert parsed[4].n_fields == 8
     assert (parsed[5].quantity, parsed[5].price, str(parsed[5].transaction_date)) == (2, 3.5, "2024-01-01")
+
+
+def _brute_streaks(rows):
+    """Longest failed streak per job by walking each job's runs in order; a later streak wins ties."""
+    out = {}
+    for dag in {r[1] for r in rows}:
+        best, cur = (0, None, None), None
+        for _, _, state, t in sorted((r for r in rows if r[1] == dag), key=lambda r: (r[3], r[0])):
+            cur = ((cur[0] + 1, cur[1], t) if cur else (1, t, t)) if state == "failed" else None
+            if cur and cur[0] >= best[0]:
+                best = cur
+        out[dag] = best
+    return out
+
+
+def test_failure_streaks_match_a_walk_over_runs(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    rows, rid = [], 0
+    base = dt.datetime(2024, 1, 1)
+    for dag, n, p_fail in (("hot", 400, 0.6), ("cold", 40, 0.3), ("never", 10, 0.0)):
+        t = base
+        for _ in range(n):
+            rid += 1
+            t = t + dt.timedelta(hours=rng.choice([1, 1, 2, 7, 30]))
+            rows.append((rid, dag, "failed" if rng.random() < p_fail else rng.choice(["success", "running"]), t))
+    rows.append((rid + 1, "hot", "failed", rows[5][3]))  # a tie in time, broken by id
+    df = spark.createDataFrame(rows, "id bigint, dag_id string, state string, execution_date timestamp")
+    got = {r.dag_id: (r.longest_failed_streak, r.streak_start, r.streak_end) for r in jr.failure_streaks_of(df).collect()}
+    want = _brute_streaks(rows)
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_failure_streaks_match_sql(spark, data_dir, folder):
+    src = f"{data_dir}/{folder}"
+    assert_same(jr.run_failure_streaks(spark, src), jr.RUN_FAILURE_STREAKS_SQL, src)
