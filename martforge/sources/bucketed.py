@@ -6,7 +6,7 @@ time loaded). Readers follow the latest manifest, so a run that fails before its
 previous table and bookmark exactly as they were, and no file a reader may still use is overwritten.
 
 The work per change grows with the keys it touches, not with the table: a merge reads only the touched
-buckets' folders, stages the merged rows in the shared folder and writes them once. Writes are rebalanced
+buckets' folders and writes the merged rows once, into a folder nothing reads yet. Writes are rebalanced
 by bucket, so adaptive execution keeps a bucket's rows in few files but splits a bucket that holds a hot
 key over several tasks. The merges used here are idempotent (replace by key, latest wins), so a batch
 replayed after a failure leaves the same table.
@@ -17,11 +17,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.sources.workspace import stage
-
 BUCKET_COL = "key_bucket"
 MANIFEST_SCHEMA = "bucket int, folder string, bookmark timestamp, version bigint"
 
@@ -78,11 +76,19 @@ class BucketedTable:
         return None if not rows else self._read_buckets(rows)
 
     def _write_version(self, df: DataFrame, version: int) -> tuple[str, set[int]]:
+        """Write df bucketed into a new version folder; a new folder never overlaps what df reads, so no
+        staging is needed. The buckets written (at most `buckets` ids) are collected during the write."""
         folder = f"{self.path}/v{version:08d}"
-        staged = stage(df.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key))), "bucket_merge")
-        staged.hint("rebalance", BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder)
-        written = {r[0] for r in staged.select(BUCKET_COL).distinct().collect()}  # at most `buckets` ids
-        return folder, written
+        written = Observation(f"buckets_v{version}")
+        (
+            df.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
+            .observe(written, F.collect_set(BUCKET_COL).alias("b"))
+            .hint("rebalance", BUCKET_COL)
+            .write.mode("overwrite")
+            .partitionBy(BUCKET_COL)
+            .parquet(folder)
+        )
+        return folder, set(written.get["b"] or [])
 
     def write_all(self, df: DataFrame, bookmark=None) -> None:
         """Initial load: bucket and store every row as version 0."""
