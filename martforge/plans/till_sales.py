@@ -70,13 +70,15 @@ def store_report_of(till: DataFrame) -> DataFrame:
 
 
 def store_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the combined report, write it as JSON and log where it is and how many rows each section has."""
+    """Build the combined report, write it as JSON and log it line by line. The report is an aggregate
+    (one row per store or category and metric); it reaches the log one partition at a time."""
     report = store_report_of(_till(spark, source_dir))
     out = run_folder(spark, "store_sales_report")
     report.write.mode("overwrite").json(out)
     written = spark.read.schema("section string, metric string, group_key string, value double").json(out)
-    for row in written.groupBy("section").count().collect():
-        log.info("store sales report %s: %d rows in %s", row["section"], row["count"], out)
+    log.info("store sales report written to %s", out)
+    for row in written.orderBy("section", "group_key", "metric").toLocalIterator():
+        log.info("%-10s %-18s %-20s %s", row["section"], row["metric"], row["group_key"], row["value"])
     return written
 
 
