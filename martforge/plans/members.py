@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import SPEND_TIERS, STATUS_VIP_ABOVE, tier, utc_day
@@ -131,8 +131,12 @@ def business_summary_of(members: DataFrame, loaded: DataFrame, summary_df: DataF
         F.sum(F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("total_revenue"),
     )
     people = members.agg(F.count(F.lit(1)).alias("total_customers"))
-    return people.crossJoin(totals).crossJoin(segs).select(
-        F.lit("summary").alias("report_type"), "total_customers", "total_purchases", "total_revenue", "segments"
+    return people.select(
+        F.lit("summary").alias("report_type"),
+        "total_customers",
+        totals.select("total_purchases").scalar().alias("total_purchases"),
+        totals.select("total_revenue").scalar().alias("total_revenue"),
+        segs.select("segments").scalar().alias("segments"),
     )
 
 
@@ -346,13 +350,15 @@ def member_cascade_delete(spark: SparkSession, source_dir: str, cutoff: str = CA
     out = run_folder(spark, "cascade_delete")
     write_parquet_tables({f"{out}/members": kept_members, f"{out}/member_purchases": kept_purchases})
     remaining = spark.read.parquet(f"{out}/member_purchases")
-    counts = (
-        members.agg(F.count(F.lit(1)).alias("m"))
-        .crossJoin(spark.read.parquet(f"{out}/members").agg(F.count(F.lit(1)).alias("km")))
-        .crossJoin(purchases.agg(F.count(F.lit(1)).alias("p")))
-        .crossJoin(remaining.agg(F.count(F.lit(1)).alias("kp")))
-        .first()
-    )
+    def rows(df: DataFrame) -> Column:
+        return df.agg(F.count(F.lit(1))).scalar()
+
+    counts = members.agg(F.count(F.lit(1)).alias("m")).select(
+        "m",
+        rows(spark.read.parquet(f"{out}/members")).alias("km"),
+        rows(purchases).alias("p"),
+        rows(remaining).alias("kp"),
+    ).first()
     log.info("deleted %d members and %d purchases", counts["m"] - counts["km"], counts["p"] - counts["kp"])
     return remaining
 
