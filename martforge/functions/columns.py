@@ -76,6 +76,18 @@ def round_money(c: str | Column, scale: int = 2) -> Column:
     return F.round(col_of(c), scale).cast("double")
 
 
+# Operands of an exact quotient: 18 integer digits and 6 places leave the quotient 14 places, so rounding
+# it afterwards rounds once (a wider operand makes Spark cut the quotient to 6 places first).
+QUOTIENT_OPERAND = "decimal(24,6)"
+
+
+def exact_ratio(num: str | Column, den: str | Column, scale: int = 4) -> Column:
+    """num / den as decimals, rounded half up to `scale` places and returned as a double; NULL when den
+    is 0 or NULL."""
+    den = col_of(den).cast(QUOTIENT_OPERAND)
+    return F.round(col_of(num).cast(QUOTIENT_OPERAND) / F.when(den != 0, den), scale).cast("double")
+
+
 def tier(value: str | Column, tiers: Sequence[tuple[float, str]], default: str, strict: bool = False) -> Column:
     """First matching tier from the top: `value >= limit` (or `>` when strict) gives its label.
     NULL falls through to the default."""

@@ -6,10 +6,10 @@ from __future__ import annotations
 import logging
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import clean_upper, embedded_timestamp, money_product, round_money
+from martforge.functions.columns import clean_upper, embedded_timestamp, exact_ratio, money_product, round_money
 from martforge.operators.aggregates import grouped_metric as grouped_metric_of
 from martforge.operators.aggregates import rollup_long
 from martforge.operators.transforms import apply_per_batch, top_k_per_group, union_all
@@ -155,7 +155,7 @@ def shift_comparison_of(till: DataFrame) -> DataFrame:
             F.count_distinct("source_file").alias("shift_files"),
             F.count(F.lit(1)).alias("line_count"),
             round_money(F.coalesce(revenue, F.lit(0))).alias("revenue"),
-            round_money(F.coalesce(revenue, F.lit(0)) / F.count_distinct("source_file")).alias("revenue_per_file"),
+            exact_ratio(F.coalesce(revenue, F.lit(0)), F.count_distinct("source_file"), 2).alias("revenue_per_file"),
         )
     )
 
@@ -165,6 +165,30 @@ def store_shift_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return shift_comparison_of(_till(spark, source_dir))
 
 
+def basket_mix_of(till: DataFrame) -> DataFrame:
+    """Per store and trimmed, upper-cased category (NULL store or category one group each): lines and
+    revenue, and their shares of the store's lines and revenue (4 places, half up; NULL revenue share when
+    the store has no revenue). Lines are combined per (store, category) before the per-store window, so a
+    hot store ships one row per category."""
+    revenue = F.coalesce(F.sum(money_product("quantity_sold", "price")), F.lit(0))
+    mix = till.groupBy("store", clean_upper("category").alias("category")).agg(
+        F.count(F.lit(1)).alias("line_count"), revenue.alias("revenue")
+    )
+    per_store = Window.partitionBy("store")
+    store_lines = F.sum("line_count").over(per_store)
+    store_revenue = F.sum("revenue").over(per_store)
+    return mix.select(
+        "store", "category", "line_count", round_money("revenue").alias("revenue"),
+        exact_ratio("line_count", store_lines).alias("line_share"),
+        exact_ratio("revenue", store_revenue).alias("revenue_share"),
+    )
+
+
+def store_basket_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each category in a store's lines and revenue, to compare assortments across stores."""
+    return basket_mix_of(_till(spark, source_dir))
+
+
 BATCH_SUMMARY_SCHEMA = "source_file string, store string, line_count bigint, revenue double, best_product bigint"
 
 
@@ -239,3 +263,15 @@ SELECT store, nullif(regexp_extract(source_file, '^sales_([a-z]+)_', 1), '') AS
        CAST(round(CAST(coalesce(sum({_TOTAL}), 0) AS DECIMAL(38,10)) / count(DISTINCT source_file), 2) AS DOUBLE) AS revenue_per_file
 FROM till_sales GROUP BY 1, 2
 """
+
+# Half-up share to 4 places in exact integer arithmetic: sign · ⌊(2·|a|·10⁴ + |b|) / (2·|b|)⌋ / 10⁴.
+_SHARE = ("CAST(sign({a}) * sign({b}) * ((2 * abs({a}) * 10000 + abs({b})) // (2 * abs({b}))) AS DOUBLE) / 10000")
+STORE_BASKET_MIX_SQL = f"""
+SELECT store, category, line_count, CAST(round(revenue, 2) AS DOUBLE) AS revenue,
+       {_SHARE.format(a="CAST(line_count AS HUGEINT)", b="sum(line_count) OVER (PARTITION BY store)")} AS line_share,
+       CASE WHEN sum(revenue) OVER (PARTITION BY store) <> 0 THEN
+       {_SHARE.format(a="CAST(revenue * 1000000 AS HUGEINT)", b="CAST(sum(revenue) OVER (PARTITION BY store) * 1000000 AS HUGEINT)")}
+       END AS revenue_share
+FROM (SELECT store, upper(trim(category)) AS category, count(*) AS line_count, coalesce(sum({_TOTAL}), 0) AS revenue
+      FROM till_sales GROUP BY 1, 2)
+"""

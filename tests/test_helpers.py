@@ -78,3 +78,15 @@ def test_sinks_round_trip(spark, tmp_path):
     publish_table(df, table)
     publish_table(df.limit(1), table)  # an existing table is kept
     assert spark.read.parquet(table).count() == 2
+
+
+def test_exact_ratio_rounds_once(spark):
+    # 1058019.57 / 1754448.91 = 0.6030495…: a quotient cut to 6 places first (0.603050) would round to 0.6031.
+    df = spark.createDataFrame(
+        [(Decimal("1058019.570000"), Decimal("1754448.910000")), (Decimal("1"), Decimal("8")),
+         (Decimal("-1"), Decimal("32")), (Decimal("5"), Decimal("0")), (None, Decimal("3"))],
+        "a decimal(38,6), b decimal(38,6)",
+    )
+    got = [r[0] for r in df.select(C.exact_ratio("a", "b")).collect()]
+    assert got == [0.603, 0.125, -0.0313, None, None]
+    assert df.select(C.exact_ratio(F.lit(7), F.lit(3), 2)).first()[0] == 2.33

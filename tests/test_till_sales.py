@@ -13,6 +13,7 @@ CASES = [
     (ts.top_products_by_category, ts.TOP_PRODUCTS_SQL),
     (ts.stale_export_files, ts.STALE_EXPORT_FILES_SQL),
     (ts.store_shift_comparison, ts.STORE_SHIFT_COMPARISON_SQL),
+    (ts.store_basket_mix, ts.STORE_BASKET_MIX_SQL),
 ]
 
 
