@@ -19,6 +19,7 @@ CASES = [
     (pm.incremental_payment_upsert, pm.INCREMENTAL_PAYMENT_UPSERT_SQL),
     (pm.payment_status_funnel, pm.PAYMENT_STATUS_FUNNEL_SQL),
     (pm.late_arrival_profile, pm.LATE_ARRIVAL_PROFILE_SQL),
+    (pm.customer_payment_balance, pm.CUSTOMER_PAYMENT_BALANCE_SQL),
     (jr.run_state_counts, jr.RUN_STATE_COUNTS_SQL),
     (jr.recent_success_rate, jr.RECENT_SUCCESS_RATE_SQL),
     (jr.missing_run_intervals, jr.MISSING_RUN_INTERVALS_SQL),

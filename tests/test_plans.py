@@ -19,7 +19,7 @@ PURE_JOBS = [
     till_sales.top_products_by_category, till_sales.approx_spend_quantiles, till_sales.store_shift_comparison,
     till_sales.store_basket_mix, insurance.smoker_premium_uplift, insurance.table_profile, members.member_business_summary,
     members.member_upsert_columns, members.constraint_violations, payments.multi_grain_totals,
-    payments.payment_status_funnel, job_runs.recent_success_rate, job_runs.run_conf_fields,
+    payments.payment_status_funnel, payments.customer_payment_balance, job_runs.recent_success_rate, job_runs.run_conf_fields,
     job_runs.missing_run_intervals, text_files.word_count, text_files.text_record_price_filter,
 ]
 
