@@ -7,13 +7,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import MONEY, clean_upper, money_product, nan_to_null, strict_date, utc_day
 from martforge.operators.components import connected_components
 from martforge.operators.joins import unmatched_rows
 from martforge.operators.transforms import filter_above, filter_between, top_k
+from martforge.plans.sales_marts import duck_rounded_mean
 from martforge.sources.files import TableTarget, refresh_table
 from martforge.sources.tables import read_table
 from martforge.sources.workspace import run_folder
@@ -45,6 +46,41 @@ def daily_category_revenue_of(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_drift_of(sales: DataFrame) -> DataFrame:
+    """Per normalised category and calendar month of an exact sale day: lines with a valid unit price
+    (above 0), their mean unit price (exact, rounded half up to cents), the previous month with such lines
+    and its mean, and the change in percent between the unrounded means (NULL for a category's first
+    month). Lines are combined per (category, month) first, so the per-category window sees one row per
+    month however hot a category is."""
+    monthly = (
+        sales.select(
+            clean_upper("category").alias("category"),
+            F.trunc(strict_date("transaction_date"), "month").alias("sale_month"),
+            nan_to_null("price").cast(MONEY).alias("price"),
+        )
+        .filter(F.col("category").isNotNull() & F.col("sale_month").isNotNull() & (F.col("price") > 0))
+        .groupBy("category", "sale_month")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.avg("price").alias("mean_price"),
+             F.sum("price").cast("double").alias("price_sum"))
+    )
+    prev = Window.partitionBy("category").orderBy("sale_month")
+    n, total = F.col("line_count").cast("double"), F.col("price_sum")
+    prev_n, prev_total = F.lag(n).over(prev), F.lag(total).over(prev)
+    # Change of the means from the exact sums: (S/n - S'/n') / (S'/n') = (S·n' - S'·n) / (S'·n).
+    change = F.try_divide(total * prev_n - prev_total * n, prev_total * n) * 100
+    return monthly.select(
+        "category", "sale_month", "line_count", F.round("mean_price", 2).cast("double").alias("avg_price"),
+        F.lag("sale_month").over(prev).alias("prev_month"),
+        F.round(F.lag("mean_price").over(prev), 2).cast("double").alias("prev_avg_price"),
+        change.alias("price_change_pct"),
+    )
+
+
+def category_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month mean unit price per category, to spot repricing."""
+    return price_drift_of(_sales(spark, source_dir))
+
+
 def daily_sales_of(sales: DataFrame) -> DataFrame:
     """The daily summary table: revenue rounded half up and line count per exact sale day."""
     return (
@@ -422,3 +458,21 @@ SELECT CAST(j.cohort_month AS DATE) AS cohort_month, month_offset, count(*) AS a
        count(*) / cohort_size AS retention
 FROM j JOIN sizes USING (cohort_month) WHERE month_offset >= 0 GROUP BY j.cohort_month, month_offset, cohort_size
 """
+
+CATEGORY_PRICE_DRIFT_SQL = f"""
+WITH l AS (
+  SELECT upper(trim(category, ' ')) AS category, CAST(date_trunc('month', {duck_iso_day('transaction_date')}) AS DATE) AS sale_month,
+         CAST({_PRICE} AS DECIMAL(30,6)) AS price FROM shop_transactions),
+m AS (
+  SELECT category, sale_month, count(*) AS line_count, {duck_rounded_mean('price')} AS avg_price,
+         sum(CAST(round(price * 1000000) AS HUGEINT)) AS units
+  FROM l WHERE category IS NOT NULL AND sale_month IS NOT NULL AND price > 0 GROUP BY ALL),
+w AS (
+  SELECT *, lag(sale_month) OVER c AS prev_month, lag(avg_price) OVER c AS prev_avg_price,
+         lag(units) OVER c AS prev_units, lag(line_count) OVER c AS prev_count
+  FROM m WINDOW c AS (PARTITION BY category ORDER BY sale_month))
+SELECT category, sale_month, line_count, avg_price, prev_month, prev_avg_price,
+       (CAST(units AS DOUBLE) * prev_count - CAST(prev_units AS DOUBLE) * line_count)
+         / (CAST(prev_units AS DOUBLE) * line_count) * 100 AS price_change_pct
+FROM w
+"""

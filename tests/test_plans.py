@@ -15,6 +15,7 @@ def plan_of(df, capsys) -> str:
 PURE_JOBS = [
     sales_marts.product_analytics, sales_marts.geographic_analytics, sales_marts.daily_trends,
     sales_marts.revenue_reconciliation, shop_reports.daily_category_revenue, shop_reports.top_customers_by_revenue,
+    shop_reports.category_price_drift,
     shop_reports.orphan_transactions, shop_reports.customer_engagement, shop_reports.cohort_retention,
     till_sales.top_products_by_category, till_sales.approx_spend_quantiles, till_sales.store_shift_comparison,
     till_sales.store_basket_mix, insurance.smoker_premium_uplift, insurance.table_profile, members.member_business_summary,

@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (sr.daily_category_revenue, sr.DAILY_CATEGORY_REVENUE_SQL),
+    (sr.category_price_drift, sr.CATEGORY_PRICE_DRIFT_SQL),
     (sr.daily_sales_summary, sr.DAILY_SALES_SUMMARY_SQL),
     (sr.daily_category_db_load, sr.DAILY_CATEGORY_DB_LOAD_SQL),
     (sr.daily_sales_catchup, sr.DAILY_SALES_CATCHUP_SQL),
