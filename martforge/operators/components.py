@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from martforge.sources.workspace import stage
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """nodes: (id); links: (id, key). Returns (id, component) with component = smallest id reachable."""
     pairs = stage(links.select("id", "key").distinct(), "components")
     labels = stage(nodes.select("id").distinct().withColumn("label", F.col("id")), "components")
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         key_min = pairs.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = pairs.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("cand"))
         stepped = labels.join(via_keys, "id", "left").select(
@@ -34,5 +34,4 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
