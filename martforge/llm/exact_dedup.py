@@ -59,7 +59,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     part = F.lit(0)
     if frequent:
         part = F.when(F.xxhash64("norm").isin(frequent), F.pmod(F.xxhash64("id"), F.lit(parts)) + 1).otherwise(0)
-    keys = ["lead", "text_sha256", "part"]
+    keys = ["lead", "text_sha256", *["part"] * bool(frequent)]
     ordered = (
         texts.select("id", normalised(F.col("text")).alias("norm"))
         .select("id", "norm", F.substring("norm", 1, LEADING_CHARS).alias("lead"),

@@ -76,9 +76,11 @@ def _shrunk(counts: DataFrame, level: str) -> DataFrame:
     # between-children share of the variance, within limits; its inverse less one is the prior's weight
     share = F.greatest(F.lit(0.001), F.least(F.lit(0.2), F.try_divide(F.col("spread") - F.col("noise"), F.col("scale"))))
     weight = F.coalesce(1 / share - 1, F.lit(10.0))
+    # a prior can't be surer than its parent is
     return (
         counts.withColumn("one", F.lit(1))
         .join(fit.select(F.lit(1).alias("one"), weight.alias("weight")), "one")
+        .withColumn("weight", F.least("weight", "parent_weight"))
         .select(level,
                 (F.col("weight") * mean + bad).alias("alpha"),
                 (F.col("weight") * (1 - mean) + n - bad).alias("beta"))
@@ -96,13 +98,15 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, deviations: float = 2
     counted = outcomes.filter("bad is not null").groupBy("host").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("bad").cast("double").alias("bad"))
     per_host = named.join(counted, "host", "left").fillna(0.0, ["n", "bad"])
-    total = per_host.groupBy().agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("parent_mean"))
+    total = per_host.groupBy().agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("parent_mean"),
+                                     (F.sum("n") + 2).alias("parent_weight"))
     parents, key = total.withColumn("all", F.lit(1)), "all"
     per_host = per_host.withColumn("all", F.lit(1))
     for level in ("suffix", "domain", "host"):
         counts = per_host.groupBy(level, key).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         rated = _shrunk(counts.join(parents, key), level)
-        parents, key = rated.select(level, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("parent_mean")), level
+        weight = F.col("alpha") + F.col("beta")
+        parents, key = rated.select(level, (F.col("alpha") / weight).alias("parent_mean"), weight.alias("parent_weight")), level
     total_weight = F.col("alpha") + F.col("beta")
     rate = F.col("alpha") / total_weight
     sd = F.sqrt(rate * (1 - rate) / (total_weight + 1))
