@@ -8,7 +8,7 @@ pairs within a class: a longer prefix, but far fewer chance meetings. Which shin
 steers the work; no link is lost either way. Every candidate pair is verified on whole texts.
 
 Large groups of copies stay linear. Equal sets are one node. The nodes that share an index entry are first
-compared with a few common hubs; only pairs that are still in different components after that are compared
+compared with one of them, their hub; only pairs that are still in different components after that are compared
 with each other. Frequent entries are spread over partitions by a salt.
 """
 
@@ -30,8 +30,9 @@ PERCENT = 75
 FREQUENT_SHARE = 2000  # a shingle in more than one of so many documents is frequent
 COUNTED_AT_ONCE = 4_000_000
 PAIRED_FROM = 32  # sets below this size index frequent shingles singly
-HUBS = 3
 SALTS = 32
+TEXTS_PER_HUB = 500  # spokes compared in one task; a hub with more is sent to several
+SMALL_ROWS = 1_000_000  # a list of up to so many identifiers is sent to every task, a longer one is shuffled
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
 # Expected result over a documents table, for comparison in tests on small tables.
@@ -143,14 +144,35 @@ def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) whose texts reach the similarity."""
+    """Pairs (a, b) that reach the similarity, from rows (hub, part, node, text) with each hub's own text first."""
+    hub, of_hub = None, np.zeros(0, np.uint64)
     for batch in batches:
-        a, b = batch.column("a"), batch.column("b")
-        keep = []
-        for (i, x), (_, y) in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(x) + len(y) - both) and set_key(x) == a[i].as_py() and set_key(y) == b[i].as_py())
-        yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        hubs, nodes, found = batch.column("hub").to_pylist(), batch.column("node").to_pylist(), []
+        for i, own in shingle_sets(batch.column("text")):
+            if set_key(own) != nodes[i]:  # another text under the same identifier
+                continue
+            if nodes[i] == hubs[i]:
+                hub, of_hub = hubs[i], own
+            elif hub == hubs[i]:
+                both = len(np.intersect1d(own, of_hub, assume_unique=True))
+                if 100 * both >= PERCENT * (len(own) + len(of_hub) - both):
+                    found.append(i)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub")], names=["a", "b"]).take(pa.array(found, pa.int64()))
+
+
+def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Of pairs (node, hub) those whose texts link. Every text travels once per pair, to where its hub is."""
+    pairs = stage(pairs, "near_duplicates")
+    parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TEXTS_PER_HUB).alias("parts"))
+    spokes = pairs.join(parts, "hub").select("hub", F.pmod(F.xxhash64("node"), F.col("parts")).cast("long").alias("part"), "node")
+    own = parts.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).cast("long").alias("part"), F.col("hub").alias("node"))
+    wanted = stage(spokes.union(own).join(nodes, "node"), "near_duplicates")
+    if wanted.count() <= SMALL_ROWS:
+        wanted = F.broadcast(wanted)
+    return stage(
+        docs.join(wanted, "doc_id").select("hub", "part", "node", "text", (F.col("hub") != F.col("node")).alias("spoke"))
+        .repartition("hub", "part").sortWithinPartitions("hub", "part", "spoke")
+        .mapInArrow(_linked, "a long, b long"), "near_duplicates")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -199,31 +221,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     nodes = stage(members.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near_duplicates")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = stage(pairs, "near_duplicates")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-        texts = stage(docs.join(needed, "doc_id").select("node", "text"), "near_duplicates")
-        found = (
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long")
-        )
-        return stage(found, "near_duplicates")
-
     def components(links: DataFrame) -> DataFrame:
         ends = links.select(F.col("a").alias("id"), F.col("b").alias("key")).union(links.select("b", "b"))
         return connected_components(ends.select("id"), ends).withColumnsRenamed({"id": "node", "component": "part"})
 
     alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * PERCENT
-    pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
-    hubs = shared.groupBy("entry").agg(*[
-        F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("h"), F.col("node").alias("other"), F.col("n").alias("other_n"))).alias(f"hub{k}")
-        for k in range(HUBS)])
-    near_hubs = (
-        shared.join(hubs, "entry").select("node", "n", F.explode(F.array_distinct(F.array(*[f"hub{k}" for k in range(HUBS)]))).alias("hub"))
-        .select("node", "n", "hub.other", "hub.other_n").filter(alike & (F.col("node") != F.col("other"))).select(*pair).distinct()
-    )
-    links = verified(near_hubs)
+    first = F.min(F.struct(F.xxhash64("node").alias("h"), F.col("node").alias("hub"), F.col("n").alias("other_n")))
+    hubs = shared.groupBy("entry").agg(first.alias("first")).select("entry", "first.hub", "first.other_n")
+    near_hubs = shared.join(hubs, "entry").filter(alike & (F.col("node") != F.col("hub"))).select("node", "hub").distinct()
+    links = _verified(docs, nodes, near_hubs)
     parts = components(links)
 
     placed = shared.join(parts, "node", "left").select("entry", "node", "n", F.coalesce("part", "node").alias("part"))
@@ -232,9 +238,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     others = placed.select("entry", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("part").alias("other_part"))
     rest = (
         placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike)
-        .select(*pair).distinct()
+        .select("node", F.col("other").alias("hub")).distinct()
     )
-    parts = components(links.union(verified(rest)))
+    parts = components(links.union(_verified(docs, nodes, rest)))
 
     named = nodes.join(parts, "node", "left").select("node", "doc_id", F.coalesce("part", "node").alias("part"))
     smallest = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))
