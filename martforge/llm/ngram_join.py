@@ -165,7 +165,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = stage(pairs, "near_duplicates")
     parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TEXTS_PER_HUB).alias("parts"))
     spokes = pairs.join(parts, "hub").select("hub", F.pmod(F.xxhash64("node"), F.col("parts")).cast("long").alias("part"), "node")
-    own = parts.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).cast("long").alias("part"), F.col("hub").alias("node"))
+    own = parts.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("hub").alias("node"))
     wanted = stage(spokes.union(own).join(nodes, "node"), "near_duplicates")
     if wanted.count() <= SMALL_ROWS:
         wanted = F.broadcast(wanted)
