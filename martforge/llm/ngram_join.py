@@ -2,8 +2,8 @@
 
 Two documents link when their sets of five-word shingles have a Jaccard similarity of 0.75 or more. Candidates
 come from prefixes: in an order shared by all documents, rare shingles first, linked documents must have
-something in common among their first ones. Rare shingles are indexed singly. Where a document has too few of
-them, its prefix is extended into the frequent shingles, which are dealt into small classes and indexed as
+something in common among their first ones. Most shingles are indexed singly. Where a document has too few of
+those, its prefix is extended into the frequent shingles, which are dealt into small classes and indexed as
 pairs within a class: a longer prefix, but far fewer chance meetings. Which shingles count as frequent only
 steers the work; no link is lost either way. Every candidate pair is verified on whole texts.
 
@@ -28,6 +28,7 @@ from martforge.sources.workspace import stage
 
 PERCENT = 75
 FREQUENT_SHARE = 2000  # a shingle in more than one of so many documents is frequent
+RANKED = 1_000_000  # so many recurring shingles are ranked by count; all others come first, in hash order
 COUNTED_AT_ONCE = 4_000_000
 PAIRED_FROM = 32  # sets below this size index frequent shingles singly
 SALTS = 32
@@ -66,7 +67,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counts() -> pa.RecordBatch:
         values, times = np.unique(np.concatenate(list(held.values())), return_counts=True)
-        values, times = values[times > 2], times[times > 2]
+        values, times = values[times > 1], times[times > 1]
         empty = pa.nulls(len(values), pa.int64())
         return pa.RecordBatch.from_arrays([empty, empty, empty, pa.array(values.view(np.int64)), pa.array(times)], names=names)
 
@@ -86,23 +87,28 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counts()
 
 
-def signatures(own: np.ndarray, frequent: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of a set: those of its rare shingles and those of its frequent ones.
+def signatures(own: np.ndarray, ranked: np.ndarray, order: np.ndarray, frequent_from: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of a set: single shingles, and those made of frequent ones.
 
-    own: its shingles, ascending; frequent: all frequent shingles, ascending; order: their places by count.
+    own: its shingles, ascending; ranked: recurring shingles, ascending; order: their ranks by count, frequent
+    from frequent_from on.
     """
     n = len(own)
     need = n - -(-PERCENT * n // 100) + 1  # a linked document misses fewer than so many
     none = np.zeros(0, np.uint64)
-    if not len(frequent):
-        return own[:need], none
-    at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-    often = frequent[at] == own
-    rare = own[~often][:need]
-    lacking = need - len(rare)
-    if lacking <= 0:
+    rank = np.full(n, -1)
+    if len(ranked):
+        at = np.minimum(np.searchsorted(ranked, own), len(ranked) - 1)
+        rank = np.where(ranked[at] == own, order[at], -1)
+    rare = own[rank < 0][:need]
+    if len(rare) == need:
+        return rare, none
+    common = own[rank >= 0][np.argsort(rank[rank >= 0])]
+    single = int((rank >= 0).sum() - (rank >= frequent_from).sum())
+    rare = np.concatenate((rare, common[: min(single, need - len(rare))]))
+    lacking, common = need - len(rare), common[single:]
+    if not lacking:
         return rare, none
-    common = own[often][np.argsort(order[at[often]])]
     entries = []
     band = int(math.log(n) / math.log(4 / 3))
     for b in (band, band + 1):  # linked sets differ by a band at most, so they share one of theirs
@@ -184,15 +190,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     read = stage(docs.mapInArrow(_read_sets, "doc_id long, node long, n long, shingle long, documents long"), "near_duplicates")
     members = read.filter("node is not null").select("doc_id", "node", "n")
-    # Shingles in over 1 / FREQUENT_SHARE of the documents: at most FREQUENT_SHARE times the mean set size.
-    least = max(8, members.count() // FREQUENT_SHARE)
-    often = (
+    recurring = (
         read.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents"))
-        .filter(F.col("documents") > least).toPandas().sort_values(["documents", "shingle"])
+        .orderBy(F.desc("documents"), "shingle").limit(RANKED).toPandas().sort_values(["documents", "shingle"])
     )
-    frequent = often["shingle"].to_numpy(np.int64).view(np.uint64)
-    by_value = np.argsort(frequent)
-    known = docs.sparkSession.sparkContext.broadcast((frequent[by_value], by_value))
+    ranked = recurring["shingle"].to_numpy(np.int64).view(np.uint64)
+    frequent_from = int((recurring["documents"] <= max(8, members.count() // FREQUENT_SHARE)).sum())
+    by_value = np.argsort(ranked)
+    known = docs.sparkSession.sparkContext.broadcast((ranked[by_value], by_value, frequent_from))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()

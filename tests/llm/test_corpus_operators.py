@@ -100,7 +100,7 @@ def test_prefix_entries_meet_for_every_linked_pair():
                 both = len(np.intersect1d(a, b))
                 if 100 * both < 75 * (len(a) + len(b) - both):
                     continue
-                x, y = (ngram_join.signatures(s, frequent, order) for s in (a, b))
+                x, y = (ngram_join.signatures(s, frequent, order, cut * 5) for s in (a, b))
                 assert any(len(np.intersect1d(p, q)) for p, q in zip(x, y)), (size, share, cut)
 
 
