@@ -28,7 +28,7 @@ from martforge.sources.workspace import stage
 
 PERCENT = 75
 FREQUENT_SHARE = 2000  # a shingle in more than one of so many documents is frequent
-RANKED = 1_000_000  # so many recurring shingles are ranked by count; all others come first, in hash order
+RANKED = 500_000  # at most so many recurring shingles are ranked by count; all others come first, in hash order
 COUNTED_AT_ONCE = 4_000_000
 PAIRED_FROM = 32  # sets below this size index frequent shingles singly
 SALTS = 32
@@ -190,12 +190,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     read = stage(docs.mapInArrow(_read_sets, "doc_id long, node long, n long, shingle long, documents long"), "near_duplicates")
     members = read.filter("node is not null").select("doc_id", "node", "n")
-    recurring = (
-        read.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents"))
-        .orderBy(F.desc("documents"), "shingle").limit(RANKED).toPandas().sort_values(["documents", "shingle"])
-    )
-    ranked = recurring["shingle"].to_numpy(np.int64).view(np.uint64)
-    frequent_from = int((recurring["documents"] <= max(8, members.count() // FREQUENT_SHARE)).sum())
+    recurring = stage(
+        read.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents")), "near_duplicates")
+    left, least = RANKED, 1  # the lowest count of which all shingles have room
+    for r in recurring.groupBy(F.least("documents", F.lit(1000)).alias("count")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("count")).collect():
+        left, least = left - r["n"], r["count"]
+        if left < 0:
+            least += 1
+            break
+    top = recurring.filter(F.col("documents") >= least).toArrow().sort_by([("documents", "ascending"), ("shingle", "ascending")])
+    ranked = top["shingle"].to_numpy().view(np.uint64)
+    frequent_from = int((top["documents"].to_numpy() <= max(8, members.count() // FREQUENT_SHARE)).sum())
     by_value = np.argsort(ranked)
     known = docs.sparkSession.sparkContext.broadcast((ranked[by_value], by_value, frequent_from))
 
