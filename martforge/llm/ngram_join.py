@@ -235,22 +235,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ends = links.select(F.col("a").alias("id"), F.col("b").alias("key")).union(links.select("b", "b"))
         return connected_components(ends.select("id"), ends).withColumnsRenamed({"id": "node", "component": "part"})
 
+    # Shingles of one passage are shared by the same nodes; one entry stands for all of them.
+    holders = shared.groupBy("entry").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"))
+    kept = holders.groupBy("size", "x", "y").agg(F.min("entry").alias("entry")).select("entry")
+    entries_of = shared.groupBy("node").agg(F.count(F.lit(1)).alias("entries"))
+    placed = stage(shared.join(kept, "entry").join(entries_of, "node").withColumn("part", F.col("node")), "near_duplicates")
+
+    # The text that others were copied from shares most of its entries, so it is the first hub; whoever is not
+    # linked to it meets a hub drawn anew in each entry. What is in different parts after that is compared in full.
     alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * PERCENT
-    first = F.min(F.struct(F.xxhash64("node").alias("h"), F.col("node").alias("hub"), F.col("n").alias("other_n")))
-    hubs = shared.groupBy("entry").agg(first.alias("first")).select("entry", "first.hub", "first.other_n")
-    near_hubs = shared.join(hubs, "entry").filter(alike & (F.col("node") != F.col("hub"))).select("node", "hub").distinct()
-    links = _verified(docs, nodes, near_hubs)
-    parts = components(links)
-
-    placed = shared.join(parts, "node", "left").select("entry", "node", "n", F.coalesce("part", "node").alias("part"))
-    open_entries = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
-    placed = stage(placed.join(open_entries.select("entry"), "entry"), "near_duplicates")
-    others = placed.select("entry", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("part").alias("other_part"))
-    rest = (
-        placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike)
-        .select("node", F.col("other").alias("hub")).distinct()
-    )
-    parts = components(links.union(_verified(docs, nodes, rest)))
+    links, parts = None, None
+    for first in ([-F.col("entries"), F.xxhash64("node")], [F.xxhash64("node", "entry")], None):
+        if first:
+            hub = F.min(F.struct(*[c.alias(f"by{i}") for i, c in enumerate(first)], F.col("node").alias("hub"), F.col("n").alias("other_n"),
+                                 F.col("part").alias("other_part")))
+            hubs = placed.groupBy("entry").agg(hub.alias("hub")).select("entry", "hub.hub", "hub.other_n", "hub.other_part")
+            pairs = placed.join(hubs, "entry").filter(alike & (F.col("part") != F.col("other_part")))
+        else:
+            others = placed.select("entry", F.col("node").alias("hub"), F.col("n").alias("other_n"), F.col("part").alias("other_part"))
+            pairs = placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike)
+        found = _verified(docs, nodes, pairs.select("node", "hub").distinct())
+        links = found if links is None else links.union(found)
+        parts = components(links)
+        if first:
+            labelled = placed.drop("part").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+            several = labelled.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
+            placed = stage(labelled.join(several.select("entry"), "entry"), "near_duplicates")
 
     named = nodes.join(parts, "node", "left").select("node", "doc_id", F.coalesce("part", "node").alias("part"))
     smallest = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))
