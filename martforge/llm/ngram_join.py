@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.words import mixed, shingle_sets
@@ -166,6 +166,18 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub")], names=["a", "b"]).take(pa.array(found, pa.int64()))
 
 
+def _least_in_common(n: Column, m: Column) -> Column:
+    """Index entries that linked sets of n and m shingles share at least; beyond their sizes' reach if too unlike.
+
+    Linked sets share `both` shingles or more. The prefix that ends first holds a quarter of its set and one more,
+    and lacks no more of them than its set does.
+    """
+    both = F.ceil((n + m) * PERCENT / (100 + PERCENT))
+    spare = lambda size: F.floor(size * (100 - PERCENT) / 100) + 1 - (size - both)
+    unlike = F.least(n, m) * 100 < F.greatest(n, m) * PERCENT
+    return F.when(unlike, 1 << 40).otherwise(F.greatest(F.lit(1), F.least(spare(n), spare(m))))
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Of pairs (node, hub) those whose texts link. Every text travels once per pair, to where its hub is."""
     pairs = stage(pairs, "near_duplicates")
@@ -238,24 +250,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Shingles of one passage are shared by the same nodes; one entry stands for all of them.
     holders = shared.groupBy("entry").agg(
         F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"))
-    kept = holders.groupBy("size", "x", "y").agg(F.min("entry").alias("entry")).select("entry")
+    kept = holders.groupBy("size", "x", "y").agg(F.min("entry").alias("entry"), F.count(F.lit(1)).alias("stands_for")).select("entry", "stands_for")
     entries_of = shared.groupBy("node").agg(F.count(F.lit(1)).alias("entries"))
     placed = stage(shared.join(kept, "entry").join(entries_of, "node").withColumn("part", F.col("node")), "near_duplicates")
 
     # The text that others were copied from shares most of its entries, so it is the first hub; whoever is not
     # linked to it meets a hub drawn anew in each entry. What is in different parts after that is compared in full.
-    alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * PERCENT
+    alike = F.least("entries", "other_entries") >= _least_in_common(F.col("n"), F.col("other_n"))
     links, parts = None, None
     for first in ([-F.col("entries"), F.xxhash64("node")], [F.xxhash64("node", "entry")], None):
         if first:
             hub = F.min(F.struct(*[c.alias(f"by{i}") for i, c in enumerate(first)], F.col("node").alias("hub"), F.col("n").alias("other_n"),
-                                 F.col("part").alias("other_part")))
-            hubs = placed.groupBy("entry").agg(hub.alias("hub")).select("entry", "hub.hub", "hub.other_n", "hub.other_part")
-            pairs = placed.join(hubs, "entry").filter(alike & (F.col("part") != F.col("other_part")))
+                                 F.col("entries").alias("other_entries"), F.col("part").alias("other_part")))
+            hubs = placed.groupBy("entry").agg(hub.alias("hub")).select("entry", "hub.hub", "hub.other_n", "hub.other_entries", "hub.other_part")
+            pairs = placed.join(hubs, "entry").filter(alike & (F.col("part") != F.col("other_part"))).select("node", "hub").distinct()
         else:
-            others = placed.select("entry", F.col("node").alias("hub"), F.col("n").alias("other_n"), F.col("part").alias("other_part"))
-            pairs = placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike)
-        found = _verified(docs, nodes, pairs.select("node", "hub").distinct())
+            others = placed.select("entry", F.col("node").alias("hub"), F.col("n").alias("other_n"), F.col("entries").alias("other_entries"),
+                                   F.col("part").alias("other_part"))
+            pairs = (
+                placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike)
+                .groupBy("node", "hub", "n", "other_n").agg(F.sum("stands_for").alias("common"))
+                .filter(F.col("common") >= _least_in_common(F.col("n"), F.col("other_n"))).select("node", "hub")
+            )
+        found = _verified(docs, nodes, pairs)
         links = found if links is None else links.union(found)
         parts = components(links)
         if first:
