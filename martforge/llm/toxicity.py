@@ -139,7 +139,7 @@ def _kernel(words: tuple[np.ndarray, np.ndarray, np.ndarray], n: int, landmarks:
     number, rows, weight = number[known], slot[key[known]], weight[known]
     order = np.argsort(number, kind="stable")
     number, rows, weight = number[order], rows[order], weight[order]
-    for part in np.array_split(np.arange(len(number)), max(1, len(number) // 100_000)):
+    for part in np.array_split(np.arange(len(number)), max(1, len(number) // 20_000)):
         if len(part):
             own, first = np.unique(number[part], return_index=True)
             out[own] += np.add.reduceat(landmarks[rows[part]] * weight[part, None], first, axis=0)
@@ -202,9 +202,12 @@ def train_model(samples: list[tuple[int, str]], seed: int = 7) -> SubsequenceMod
         weights[used] = table @ (whiten @ w[:-1])
         # pick each toxic document's insults anew, and learn from the clean windows most like insults
         words = sorted(toxic)
-        n, k, v = _word_features(words)
-        margin = np.bincount(n, weights[k] * v, len(words))
-        suspicion = {t: m - 2.0 * (clean[t] > 0) for t, m in zip(words, margin.tolist())}
+        margin = []
+        for i in range(0, len(words), 20_000):  # a few at a time, as a word has a hundred features
+            part = words[i: i + 20_000]
+            n, k, v = _word_features(part)
+            margin += np.bincount(n, weights[k] * v, len(part)).tolist()
+        suspicion = {t: m - 2.0 * (clean[t] > 0) for t, m in zip(words, margin)}
         hard = sorted({*hard, *model.strongest(clean_texts)})
     margin = np.concatenate([model.margins(raw, at) for _, raw, at in text_slices(pa.array([t for _, t in samples]))])
     goal = np.array([label for label, _ in samples], np.float64)
