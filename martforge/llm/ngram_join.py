@@ -36,22 +36,6 @@ TEXTS_PER_HUB = 500  # spokes compared in one task; a hub with more is sent to s
 SMALL_ROWS = 1_000_000  # a list of up to so many identifiers is sent to every task, a longer one is shuffled
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
-# Expected result over a documents table, for comparison in tests on small tables.
-NEAR_DUPLICATES_SQL = r"""
-WITH RECURSIVE words AS (
-  SELECT doc_id, list_filter(regexp_split_to_array(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-         'abcdefghijklmnopqrstuvwxyz'), '[\x20\x09-\x0D]+'), x -> x <> '') AS w FROM documents),
-sets AS (
-  SELECT doc_id, CASE WHEN len(w) = 0 THEN [] WHEN len(w) < 5 THEN [array_to_string(w, ' ')]
-    ELSE list_distinct(list_transform(range(1, len(w) - 3), i -> array_to_string(w[i:i + 4], ' '))) END AS s FROM words),
-items AS (SELECT doc_id, len(s) AS n, unnest(s) AS g FROM sets),
-links AS (
-  SELECT a.doc_id AS x, b.doc_id AS y FROM items a JOIN items b USING (g)
-  GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
-reach AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reach r JOIN links l ON r.y = l.x)
-SELECT doc_id, len(s) AS n_shingles, coalesce((SELECT min(y) FROM reach WHERE x = doc_id), doc_id) AS component_id FROM sets
-"""
-
 
 def set_key(shingles: np.ndarray) -> int:
     """A signed 64-bit hash of a whole set."""
@@ -173,7 +157,7 @@ def _least_in_common(n: Column, m: Column) -> Column:
     and lacks no more of them than its set does.
     """
     both = F.ceil((n + m) * PERCENT / (100 + PERCENT))
-    spare = lambda size: F.floor(size * (100 - PERCENT) / 100) + 1 - (size - both)
+    spare = lambda size: F.floor(size * (100 - PERCENT) / 100) + 1 - (size - both)
     unlike = F.least(n, m) * 100 < F.greatest(n, m) * PERCENT
     return F.when(unlike, 1 << 40).otherwise(F.greatest(F.lit(1), F.least(spare(n), spare(m))))
 

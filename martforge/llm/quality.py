@@ -40,8 +40,8 @@ class ByteNetwork:
     @classmethod
     def fresh(cls, seed: int = 3) -> ByteNetwork:
         r = np.random.default_rng(seed)
-        draw = lambda *shape, fan: (r.standard_normal(shape) / np.sqrt(fan)).astype(np.float32)
-        zero = lambda n: np.zeros(n, np.float32)
+        draw = lambda *shape, fan: (r.standard_normal(shape) / np.sqrt(fan)).astype(np.float32)
+        zero = lambda n: np.zeros(n, np.float32)
         return cls(draw(256, EMBEDDING, fan=1), draw(WIDTH, EMBEDDING, FILTERS, fan=WIDTH * EMBEDDING), zero(FILTERS),
                    draw(FILTERS, HIDDEN, fan=FILTERS), zero(HIDDEN), draw(HIDDEN, fan=HIDDEN), zero(1),
                    np.array([1, 0, 0], np.float32))

@@ -61,7 +61,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to WARC archives and read back from them."""
     path = f"{run_folder(spark, 'archived_pages')}/archive"
     warc.write_archive(read_table(spark, folder, "pages"), path)
-    page = lambda name: F.regexp_extract(warc.header_field(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    page = lambda name: F.regexp_extract(warc.header_field(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     kind, payload = warc.header_field("WARC-Type"), F.col("payload")
     whole = kind == "response"
     return warc.read_archive(spark, path).select(

@@ -41,7 +41,7 @@ def write_archive(pages: DataFrame, path: str, smallest: int = SMALLEST_SHARED)
     rows = rows.withColumn("digest", digest).withColumn("size", size)
     rows = rows.join(shared, (F.col("digest") == F.col("shared_digest")) & (F.col("size") >= smallest), "left")
     revisit = F.col("first_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
-    urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
+    urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     header = F.concat_ws(
         "\r\n", F.lit(MARK.decode().strip()),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),

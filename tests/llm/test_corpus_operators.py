@@ -60,7 +60,7 @@ def test_exact_duplicates_match_sql(spark, data_dir, folder):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{data_dir}/{folder}/documents.parquet')")
     expected = con.execute(exact_dedup.EXACT_DUPLICATES_SQL).fetchall()
-    key = lambda r: tuple((x is None, x) for x in r)
+    key = lambda r: tuple((x is None, x) for x in r)
     assert sorted((tuple(r) for r in found.collect()), key=key) == sorted(expected, key=key)
 
 
@@ -113,7 +113,7 @@ def test_word_hashing_matches_a_plain_reading():
 def test_benchmark_passages_are_found(spark):
     rng = np.random.default_rng(3)
     items = [" ".join(f"q{x}" for x in rng.integers(0, 900, n)) for n in (16, 30, 59, 3)]
-    filler = lambda n: " ".join(f"f{x}" for x in rng.integers(0, 900, n))
+    filler = lambda n: " ".join(f"f{x}" for x in rng.integers(0, 900, n))
     bent = items[2].split()
     bent[10] = "changed"
     texts = [f"{filler(200)} {items[0]} {filler(90)}", f"{filler(5)} {' '.join(bent)}", filler(400), items[3], None, "",
