@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,10 @@ class BucketedTable:
         try:
             versions = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.path}/manifest")
             latest = versions.agg(F.max("version")).first()[0]
-        except Exception:  # nothing committed yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing committed yet
         if latest is None:
             return None
         return versions.filter(F.col("version") == latest).collect()
