@@ -26,12 +26,17 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> Dat
     return df.groupBy(key).agg(F.min(packed).alias("__r")).select(key, *[F.col(f"__r.{c}").alias(c) for c in others])
 
 
-def insert_ignore(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add only new keys; a key already stored keeps its row, and among batch rows of one key the first
-    by `order` wins (it counts as inserted first)."""
+def new_rows(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """The batch rows to append so that keys already stored keep their row; among batch rows of one key the
+    first by `order` wins (it counts as inserted first)."""
     fresh = first_per_key(batch, key, order)
     fresh = fresh.join(stored.select(F.col(key).alias("__k")), F.col(key) == F.col("__k"), "left_anti")
-    return stored.unionByName(fresh.select(*stored.columns))
+    return fresh.select(*stored.columns)
+
+
+def insert_ignore(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """The stored rows and, of the batch, only new keys."""
+    return stored.unionByName(new_rows(stored, batch, key, order))
 
 
 def last_per_key(updates: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -60,11 +60,15 @@ def incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return cond
 
 
-def rule_counts(df: DataFrame, rules: dict[str, Column], name_col: str = "rule") -> DataFrame:
+def rule_counts(df: DataFrame, rules: dict[str, Column], name_col: str = "rule",
+                also: dict[str, Column] | None = None) -> DataFrame:
     """One row per rule: rows breaking it and whether none does. Rules are conditions that mark a
-    violation; all are counted in one scan."""
+    violation; all are counted in one scan. `also` adds to a rule's count what no row shows alone, such as
+    repeated keys, as scalar subqueries."""
+    also = also or {}
     counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, cond in enumerate(rules.values())])
-    entries = [F.struct(F.lit(n).alias(name_col), F.col(f"r{i}").alias("violating_rows")) for i, n in enumerate(rules)]
+    entries = [F.struct(F.lit(n).alias(name_col), (F.col(f"r{i}") + also.get(n, F.lit(0))).alias("violating_rows"))
+               for i, n in enumerate(rules)]
     return counts.select(F.explode(F.array(*entries)).alias("e")).select(
         f"e.{name_col}", "e.violating_rows", (F.col("e.violating_rows") == 0).alias("passed")
     )

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from martforge.functions.columns import SPEND_TIERS, STATUS_VIP_ABOVE, tier, utc_day
 from martforge.operators.joins import matched_rows
-from martforge.operators.merges import cascade_delete, first_per_key, insert_ignore, upsert_columns
+from martforge.operators.merges import cascade_delete, first_per_key, new_rows, upsert_columns
 from martforge.operators.quality import enforce, row_count_gate, rule_counts
 from martforge.sources.files import (
+    read_if_written,
     read_json_records,
     run_concurrently,
     write_csv,
@@ -77,8 +78,8 @@ def loaded_purchases(members: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def member_summary_of(members: DataFrame, loaded: DataFrame) -> DataFrame:
-    """One row per member: purchases, spend (0 without purchases), mean price, last purchase time;
-    highest spend first. Purchases are aggregated per member before the join."""
+    """One row per member: purchases, spend (0 without purchases), mean price, last purchase time.
+    Purchases are aggregated per member before the join."""
     per_member = loaded.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_purchases"),
         F.sum(F.col("price") * F.col("quantity")).alias("total_spent"),
@@ -94,7 +95,6 @@ def member_summary_of(members: DataFrame, loaded: DataFrame) -> DataFrame:
             F.coalesce("avg_purchase_price", F.lit(0.0)).alias("avg_purchase_price"),
             "last_purchase_date",
         )
-        .orderBy(F.col("total_spent").desc(), "customer_id")
     )
 
 
@@ -141,28 +141,25 @@ def business_summary_of(members: DataFrame, loaded: DataFrame, summary_df: DataF
 
 
 def export_high_value(df: DataFrame, folder: str, logical_time: dt.datetime) -> str | None:
-    """CSV with display headers, named by logical time; nothing is written for an empty result."""
+    """CSV with display headers in a folder named by logical time, highest spend in its first file; nothing
+    is written for an empty result."""
     if df.isEmpty():
         return None
     path = f"{folder}/high_value_customers_{logical_time.strftime('%Y%m%d_%H%M%S')}"
-    write_csv(df.withColumnsRenamed(EXPORT_HEADERS), path, single_file=True)
+    write_csv(df.withColumnsRenamed(EXPORT_HEADERS), path)
     return path
 
 
 def member_purchase_job(spark: SparkSession, members: DataFrame, purchases: DataFrame, out: str,
                         logical_time: dt.datetime) -> DataFrame:
-    """Load both tables (ignoring ids already present), report rejected rows, gate on sizes, publish the
-    summary view, export high-value members and create the business summary table once."""
-    store = f"{out}/tables"
-    stored_members = _read_or_empty(spark, f"{store}/members", SCHEMAS["members"])
-    insert_ignore(stored_members, members, "id", ["id"]).write.mode("overwrite").parquet(f"{store}/members_next")
-    table_members = spark.read.parquet(f"{store}/members_next")
-    stored_purchases = _read_or_empty(spark, f"{store}/purchases", SCHEMAS["member_purchases"])
-    loaded = insert_ignore(stored_purchases, eligible_purchases(table_members, purchases), "id", PURCHASE_ORDER)
-    loaded.write.mode("overwrite").parquet(f"{store}/purchases_next")
-    table_purchases = spark.read.parquet(f"{store}/purchases_next")
-
-    rejected = constraint_violations_of(members, purchases).filter(~F.col("passed"))
+    """Load both tables, report rejected rows, gate on sizes, publish the summary view, export high-value
+    members and create the business summary table once. The tables last between runs into the same folder:
+    each run appends the ids not stored yet, so a rerun after a failure adds nothing twice."""
+    table_members = _append_new(spark, f"{out}/tables/members", SCHEMAS["members"], members, ["id"])
+    table_purchases = _append_new(spark, f"{out}/tables/purchases", SCHEMAS["member_purchases"],
+                                  eligible_purchases(table_members, purchases), PURCHASE_ORDER)
+
+    rejected = constraint_violations_of(members, purchases, table_members).filter(~F.col("passed"))
     gate = row_count_gate({"members": (table_members, MEMBER_MIN_ROWS), "member_purchases": (table_purchases, PURCHASE_MIN_ROWS)})
     checks = run_concurrently({"rejected": rejected.collect, "gate": lambda: enforce(gate, what="row count gate")})
     for row in checks["rejected"]:
@@ -180,11 +177,10 @@ def member_purchase_job(spark: SparkSession, members: DataFrame, purchases: Data
     return published
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # the table is created by this load
-        return spark.createDataFrame([], schema)
+def _append_new(spark: SparkSession, path: str, schema: str, rows: DataFrame, order: list[str]) -> DataFrame:
+    """Append the rows whose id the table lacks (created if absent) and return the whole table."""
+    new_rows(read_if_written(spark, path, schema), rows, "id", order).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def member_purchase_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,9 +237,9 @@ CHURN_AS_OF = "2025-01-01 00:00:00"
 
 
 def churn_risk_of(loaded: DataFrame, as_of: str = CHURN_AS_OF, factor: float = 2.0) -> DataFrame:
-    """Members with at least two dated purchases: days since the last one, mean days between purchases
-    ((last - first) / (n - 1), so no per-member ordering is needed and a very active member costs no more
-    than others), and whether the silence exceeds `factor` times the usual gap."""
+    """Members with at least two dated purchases whose silence exceeds `factor` times their usual gap: days
+    since the last purchase and mean days between purchases ((last - first) / (n - 1), so no per-member
+    ordering is needed and a very active member costs no more than others)."""
     day = 86_400_000_000
     dated = loaded.filter(F.col("purchase_date").isNotNull())
     per_member = dated.groupBy("customer_id").agg(
@@ -255,7 +251,7 @@ def churn_risk_of(loaded: DataFrame, as_of: str = CHURN_AS_OF, factor: float = 2
     since = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("last_purchase_date")) / day
     return per_member.select(
         "customer_id", "purchases", "last_purchase_date", gap.alias("mean_gap_days"), since.alias("days_since_last"),
-    ).withColumn("at_risk", F.col("days_since_last") > factor * F.col("mean_gap_days"))
+    ).filter(F.col("days_since_last") > factor * F.col("mean_gap_days"))
 
 
 def member_churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,30 +362,37 @@ def member_cascade_delete(spark: SparkSession, source_dir: str, cutoff: str = CA
 # ---- constraints, gates and exports -----------------------------------------------------------------
 
 
-def constraint_violations_of(members: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Rows breaking keys, not-null, check, length and foreign-key rules of both tables. Duplicate keys are
-    found by counting per key (a combinable aggregate) and joining the counts back."""
-    def dup_flag(df: DataFrame, key: str, name: str) -> DataFrame:
-        counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-        return df.join(counts, key, "left")
+def constraint_violations_of(members: DataFrame, purchases: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Rows breaking keys, not-null, check, length and foreign-key rules of both tables. Row rules are counted
+    in one scan per table; repeated keys are the sum of the counts per key above one, and unknown members the
+    sum of the counts per customer that no member (of `known`, if given) matches, so no count is joined back to
+    a table."""
+    def repeated(df: DataFrame, key: str) -> Column:
+        per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        return per_key.filter("n > 1").agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+
+    per_customer = purchases.filter("customer_id is not null").groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    known = members if known is None else known
+    unknown = per_customer.join(known.select(F.col("id").alias("customer_id")), "customer_id", "left_anti")
 
-    m = dup_flag(dup_flag(members, "id", "__id_n"), "email", "__email_n")
-    member_rules = rule_counts(m, {
-        "primary_key": F.col("id").isNull() | (F.col("__id_n") > 1),
+    member_rules = rule_counts(members, {
+        "primary_key": F.col("id").isNull(),
         "not_null_name": F.col("name").isNull(),
-        "unique_email": F.col("__email_n") > 1,
+        "unique_email": F.lit(False),
         "length_name": F.char_length("name") > 100,
         "length_email": F.char_length("email") > 150,
-    }).select(F.lit("members").alias("table_name"), "*")
-    known = members.select(F.col("id").alias("__mid")).distinct().withColumn("__known", F.lit(True))
-    p = dup_flag(purchases, "id", "__id_n").join(known, F.col("customer_id") == F.col("__mid"), "left")
-    purchase_checks = rule_counts(p, {
-        "primary_key": F.col("id").isNull() | (F.col("__id_n") > 1),
-        **{k: v for k, v in purchase_rules().items()},
+    }, also={"primary_key": repeated(members, "id"), "unique_email": repeated(members, "email")})
+    purchase_checks = rule_counts(purchases, {
+        "primary_key": F.col("id").isNull(),
+        **purchase_rules(),
         "length_product": F.char_length("product") > 200,
-        "foreign_key_customer": F.col("customer_id").isNotNull() & F.col("__known").isNull(),
-    }).select(F.lit("member_purchases").alias("table_name"), "*")
-    return member_rules.unionByName(purchase_checks)
+        "foreign_key_customer": F.lit(False),
+    }, also={
+        "primary_key": repeated(purchases, "id"),
+        "foreign_key_customer": unknown.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar(),
+    })
+    return member_rules.select(F.lit("members").alias("table_name"), "*").unionByName(
+        purchase_checks.select(F.lit("member_purchases").alias("table_name"), "*"))
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -523,8 +526,8 @@ m AS (SELECT customer_id, count(*) AS purchases, min(purchase_date) AS first, ma
       FROM l WHERE purchase_date IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2)
 SELECT customer_id, purchases, last_purchase_date,
        (epoch_us(last_purchase_date) - epoch_us(first)) / 86400000000.0 / (purchases - 1) AS mean_gap_days,
-       (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_purchase_date)) / 86400000000.0 AS days_since_last,
-       (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_purchase_date)) / 86400000000.0
-         > 2 * (epoch_us(last_purchase_date) - epoch_us(first)) / 86400000000.0 / (purchases - 1) AS at_risk
+       (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_purchase_date)) / 86400000000.0 AS days_since_last
 FROM m
+WHERE (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_purchase_date)) / 86400000000.0
+  > 2 * ((epoch_us(last_purchase_date) - epoch_us(first)) / 86400000000.0 / (purchases - 1))
 """

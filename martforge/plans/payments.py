@@ -4,7 +4,6 @@ freshness, data intervals, multi-grain totals, incremental upserts and approxima
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,10 @@ BOOKMARK = "2024-07-01 00:00:00"
 FRESHNESS_AS_OF = "2024-12-31 23:50:00"
 INTERVAL_OFFSET_HOURS = 6
 RUN_ID = "run-0001"
+LINEAGE_SCHEMA = (
+    "run string, started timestamp, finished timestamp, read struct<table string, rows bigint, types map<string, string>>, "
+    "steps array<struct<kept string, rows_before bigint, rows_after bigint>>, written struct<folder string, rows bigint>"
+)
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "transaction_date", "amount", "status", "created_at"]
 
 
@@ -59,7 +62,7 @@ def payment_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     checked = validate_payments(_payments(spark, source_dir))
     flagged = checked.withColumn("is_valid", F.size("reasons") == 0)
     flagged.write.mode("overwrite").partitionBy("is_valid").parquet(f"{out}/checked")
-    quarantine = spark.read.parquet(f"{out}/checked/is_valid=false")
+    quarantine = spark.read.schema(flagged.schema).parquet(f"{out}/checked").filter("not is_valid")
     passed = quarantine.isEmpty()
     log.info("payment validation %s", "passed" if passed else "found invalid rows")
     return quarantine.select(*PAYMENT_COLUMNS, "reasons")
@@ -85,22 +88,16 @@ def monitored_payment_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lineage_audited_clean_of(spark: SparkSession, payments: DataFrame, out: str, run_id: str = RUN_ID) -> DataFrame:
-    """Keep positive payments, write them, and save a lineage record (source size and schema, step counts,
-    target size, start and end time) as JSON next to them; return the comparable lineage fields."""
+    """Keep positive payments, write them, and save the run's lineage as JSON next to them: when it ran, what
+    it read (rows and column types), what each step took and kept, and what it wrote. Returns the counts."""
     started = dt.datetime.now(dt.timezone.utc)
     metrics = filter_with_metrics(payments, positive_amount(),
                                   lambda kept: kept.write.mode("overwrite").parquet(f"{out}/payments_clean"))
     target = spark.read.parquet(f"{out}/payments_clean").count()
     ended = dt.datetime.now(dt.timezone.utc)
-    record = {
-        "run_id": run_id, "start_time": started.isoformat(), "end_time": ended.isoformat(),
-        "input_sources": [{"source": "payments", "record_count": metrics.input_count,
-                           "schema": json.loads(payments.schema.json())}],
-        "transformations": [{"operation": "filter_positive_amount", "input_count": metrics.input_count,
-                             "output_count": metrics.kept_count}],
-        "output_targets": [{"target": f"{out}/payments_clean", "record_count": target}],
-    }
-    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/lineage")
+    lineage = (run_id, started, ended, ("payments", metrics.input_count, dict(payments.dtypes)),
+               [("amount above zero", metrics.input_count, metrics.kept_count)], (f"{out}/payments_clean", target))
+    spark.createDataFrame([lineage], LINEAGE_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{out}/lineage")
     return spark.createDataFrame(
         [(run_id, "payments", metrics.input_count, metrics.input_count, metrics.kept_count, target)],
         "run_id string, source string, source_record_count bigint, filter_input_count bigint, "
@@ -137,7 +134,7 @@ def require_fresh(report: DataFrame) -> DataFrame:
 
 
 def payment_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The freshness report; `require_fresh` turns a failed report into a stopped run."""
+    """The freshness report, also when the check fails; loads that wait for fresh payments stop on it."""
     report = freshness_of(_payments(spark, source_dir))
     if not report.first()["passed"]:
         log.error("payments are stale: nothing arrived in the ten minutes before %s", FRESHNESS_AS_OF)
@@ -281,11 +278,15 @@ def customer_payment_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- incremental upsert -----------------------------------------------------------------------------
 
 
-def incremental_load(source: DataFrame, table: BucketedTable, ts: str = "created_at") -> bool:
+def incremental_load(source: DataFrame, table: BucketedTable, ts: str = "created_at",
+                     fresh_as_of: str | None = None) -> bool:
     """Take source rows strictly newer than the table's bookmark, replace the stored rows of their keys in
     a new version of the touched buckets, and commit it together with the new bookmark (the largest time
     taken). Returns False, writing nothing, when no row is newer. A run that fails before its commit
-    leaves table and bookmark unchanged, so rerunning it gives the same table."""
+    leaves table and bookmark unchanged, so rerunning it gives the same table. With `fresh_as_of` the load
+    waits for fresh payments: it fails before writing anything when none arrived up to that time."""
+    if fresh_as_of is not None:
+        require_fresh(freshness_of(source, fresh_as_of))
     mark = table.bookmark()
     batch = source.filter(F.col(ts) > F.lit(mark)) if mark is not None else source
     newest = batch.agg(F.max(ts)).first()[0]

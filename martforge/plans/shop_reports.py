@@ -4,7 +4,6 @@ customer engagement, registration cohorts and customer identity clusters."""
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -15,9 +14,9 @@ from martforge.operators.components import connected_components
 from martforge.operators.joins import unmatched_rows
 from martforge.operators.transforms import filter_above, filter_between, top_k
 from martforge.plans.sales_marts import duck_rounded_mean
-from martforge.sources.files import TableTarget, refresh_table
+from martforge.sources.files import TableTarget, read_if_written, refresh_table
 from martforge.sources.tables import read_table
-from martforge.sources.workspace import run_folder
+from martforge.sources.workspace import run_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -144,15 +143,17 @@ def days_between(spark: SparkSession, start: str, end: str) -> DataFrame:
     )
 
 
-def daily_totals_for(spark: SparkSession, sales: DataFrame, start: str, end: str) -> DataFrame:
-    """The daily total of every day of the range, days without sales included (revenue 0, 0 lines)."""
+def daily_totals_for(sales: DataFrame, days: DataFrame, start: str, end: str) -> DataFrame:
+    """The daily total of each of the days, which lie in [start, end]; days without sales included (revenue 0,
+    0 lines). Exact day texts sort like days, so the range also filters the stored text in the scan."""
     per_day = (
-        sales.select(strict_date("transaction_date").alias("sale_date"), money_product("quantity", "price").alias("m"))
-        .filter(F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        sales.filter(F.col("transaction_date").between(start, end))
+        .select(strict_date("transaction_date").alias("sale_date"), money_product("quantity", "price").alias("m"))
+        .filter(F.col("sale_date").isNotNull())
         .groupBy("sale_date")
         .agg(F.sum("m").alias("m"), F.count(F.lit(1)).alias("n"))
     )
-    return days_between(spark, start, end).join(per_day, "sale_date", "left").select(
+    return days.join(per_day, "sale_date", "left").select(
         "sale_date",
         F.round(F.coalesce(F.col("m"), F.lit(0)), 2).cast("decimal(38,2)").alias("daily_revenue"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("daily_sales"),
@@ -164,30 +165,28 @@ DAILY_OUTPUT_SCHEMA = "daily_revenue decimal(38,2), daily_sales bigint, sale_dat
 
 def missing_days(spark: SparkSession, output: str, start: str, end: str) -> DataFrame:
     """Days of the range with no output partition yet."""
-    days = days_between(spark, start, end)
-    try:
-        done = spark.read.schema(DAILY_OUTPUT_SCHEMA).parquet(output).select("sale_date").distinct()
-    except Exception:  # no output written yet: every day is missing
-        return days
-    return days.join(done, "sale_date", "left_anti")
+    done = read_if_written(spark, output, DAILY_OUTPUT_SCHEMA).select("sale_date").distinct()
+    return days_between(spark, start, end).join(done, "sale_date", "left_anti")
 
 
 def backfill_daily(spark: SparkSession, sales: DataFrame, output: str, start: str, end: str,
-                   writers: int = 64) -> None:
-    """Recompute [start, end] and replace exactly those day partitions. Every day of the range gets a row,
-    so a day that became empty overwrites its old output; a rerun writes identical files. Days are spread
-    over up to `writers` tasks (one file per day), so a long backfill writes its partitions in parallel."""
-    n_days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-    totals = daily_totals_for(spark, sales, start, end).repartition(max(1, min(writers, n_days)), "sale_date")
+                   days: DataFrame | None = None, writers: int = 64) -> None:
+    """Recompute [start, end], or only the given days of it, and replace exactly those day partitions. Each day
+    gets a row, so a day that became empty overwrites its old output; a rerun writes identical files. Days are
+    spread over `writers` tasks (one file per day), so a long backfill writes its partitions in parallel."""
+    days = days_between(spark, start, end) if days is None else days
+    totals = daily_totals_for(sales, days, start, end).repartition(writers, "sale_date")
     totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_date").parquet(output)
 
 
 def catch_up(spark: SparkSession, sales: DataFrame, output: str, start: str, as_of: str) -> DataFrame:
-    """Fill every missing day from start to as_of in one job, then return the range as stored."""
-    gaps = missing_days(spark, output, start, as_of).agg(F.min("sale_date"), F.max("sale_date")).first()
-    if gaps[0] is not None:
-        log.info("catching up %s to %s", gaps[0], gaps[1])
-        backfill_daily(spark, sales, output, str(gaps[0]), str(gaps[1]))
+    """Fill the missing days from start to as_of in one job, leaving all others as they are, then return the
+    range as stored."""
+    missing = stage(missing_days(spark, output, start, as_of), "missing_days")
+    first, last, n = missing.agg(F.min("sale_date"), F.max("sale_date"), F.count("sale_date")).first()
+    if n:
+        log.info("catching up %d days from %s to %s", n, first, last)
+        backfill_daily(spark, sales, output, str(first), str(last), missing)
     return (
         spark.read.schema(DAILY_OUTPUT_SCHEMA)
         .parquet(output)
@@ -239,20 +238,22 @@ def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return unmatched_rows(_sales(spark, source_dir), customers, "customer_id")
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row (NULL equals NULL, NaN equals NaN). Copies are merged map-side
-    before the shuffle, so a hot group of copies ships one row per task."""
-    return df.dropDuplicates()
+def dedup_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
+    """One copy of each distinct row (NULL equals NULL, NaN equals NaN) and how often it occurs. Copies are
+    merged map-side before the shuffle, so a hot group of copies ships one row per task."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
 
 
 def dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the de-duplicated sales lines, log how many rows were removed, return the written table."""
     out = run_folder(spark, "dedup_transactions")
-    rows_in, rows_out = Observation("rows_in"), Observation("rows_out")
-    sales = _sales(spark, source_dir).observe(rows_in, F.count(F.lit(1)).alias("n"))
-    dedup_rows(sales).observe(rows_out, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(out)
-    n_in, n_out = rows_in.get["n"], rows_out.get["n"]
-    log.info("removed %d repeated rows of %d", n_in - n_out, n_in)
+    rows = Observation("rows")
+    (
+        dedup_rows(_sales(spark, source_dir))
+        .observe(rows, F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count(F.lit(1)).alias("kept"))
+        .drop("copies").write.mode("overwrite").parquet(out)
+    )
+    log.info("removed %d repeated rows of %d", rows.get["read"] - rows.get["kept"], rows.get["read"])
     return spark.read.parquet(out)
 
 

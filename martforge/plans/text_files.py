@@ -16,8 +16,9 @@ log = logging.getLogger(__name__)
 
 SALES_HEADER = "transaction_id,customer_id,product_name,category,quantity,price,transaction_date"
 SALES_FIELDS = 7
-# A comma outside double quotes: an even number of quotes follows it up to the end of the line.
-COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma after it: wholly enclosed in double quotes, or anything without a comma. No part of it
+# is tried twice, so the time grows with the length of the line, whatever quotes it holds.
+FIELD_AND_COMMA = '("[^"]*+"|[^,]*+),'
 
 
 def word_count_of(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -58,12 +59,13 @@ def _unquote(field: Column) -> Column:
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Clean each line (one trailing CR and a leading byte-order mark removed), drop empty and header
-    lines, split on commas outside quotes and keep the field count with the typed fields."""
+    lines, split on commas outside quoted fields and keep the field count with the typed fields. A quote
+    inside a field, as in 5" pipe, is text."""
     value = F.regexp_replace(F.regexp_replace(F.col("value"), "\r\\z", ""), "^﻿", "")
     cleaned = lines.select("source_file", "line_no", value.alias("line")).filter(
         (F.col("line") != "") & (F.col("line") != SALES_HEADER)
     )
-    fields = F.split(F.col("line"), COMMA_OUTSIDE_QUOTES, -1)
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
     split = cleaned.withColumn("f", fields).withColumn("n_fields", F.size("f"))
     f = [_unquote(F.get(F.col("f"), i)) for i in range(SALES_FIELDS)]
     return split.select(
@@ -80,9 +82,9 @@ def ingest_csv_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFra
     counts_in, counts_out = Observation("lines"), Observation("parsed")
     parsed = parse_csv_lines(lines.observe(counts_in, F.count(F.lit(1)).alias("n")))
     ok = F.col("n_fields") == SALES_FIELDS
+    checked = parsed.withColumn("ok", ok)
     (
-        parsed.observe(counts_out, F.count_if(ok).alias("parsed"), F.count_if(~ok).alias("quarantined"))
-        .withColumn("ok", ok)
+        checked.observe(counts_out, F.count_if(ok).alias("parsed"), F.count_if(~ok).alias("quarantined"))
         .write.mode("overwrite")
         .partitionBy("ok")
         .parquet(f"{out}/parsed")
@@ -90,8 +92,7 @@ def ingest_csv_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFra
     n, got = counts_in.get["n"], counts_out.get
     log.info("csv lines: %d parsed, %d skipped, %d quarantined (quarantine: %s/parsed/ok=false)",
              got["parsed"], n - got["parsed"] - got["quarantined"], got["quarantined"], out)
-    rows = spark.read.parquet(f"{out}/parsed/ok=true").drop("line", "n_fields")
-    return rows.select(
+    return spark.read.schema(checked.schema).parquet(f"{out}/parsed").filter("ok").select(
         "source_file", "line_no", "transaction_id", "customer_id", "product_name", "category", "quantity", "price",
         "transaction_date",
     )

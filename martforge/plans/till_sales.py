@@ -41,10 +41,11 @@ def category_sales_of(till: DataFrame) -> DataFrame:
     return till.groupBy("category").agg(F.sum(F.col("price") * F.col("quantity_sold")).alias("category_sales"))
 
 
-def shift_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Category totals over all shift files, written as headered CSV (the folder is replaced)."""
-    result = category_sales_of(_till(spark, source_dir))
-    write_csv(result, run_folder(spark, "category_sales"))
+def shift_category_sales(spark: SparkSession, pattern: str, out: str) -> DataFrame:
+    """Category totals over all shift files matching a pattern, written as headered CSV (the folder is
+    replaced)."""
+    result = category_sales_of(read_shift_files(spark, pattern))
+    write_csv(result, out)
     return result
 
 

@@ -21,6 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.sources.workspace import stage
+
 BUCKET_COL = "key_bucket"
 MANIFEST_SCHEMA = "bucket int, folder string, bookmark timestamp, version bigint"
 
@@ -103,6 +105,7 @@ class BucketedTable:
         """Replace the touched buckets by merge(their stored rows, batch) in a new version, then commit
         the manifest (with the bookmark, when given) in one step. A version folder is only ever written
         before its manifest exists, so rewriting it after a failed attempt touches nothing readers use."""
+        batch = stage(batch, "merged_batch")  # it is read twice: for the buckets it touches and for the merge
         rows = self._manifest() or []
         current = {r["bucket"]: r["folder"] for r in rows}
         touched = {r[0] for r in batch.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()}

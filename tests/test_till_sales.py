@@ -4,10 +4,12 @@ from pyspark.sql import functions as F
 
 from martforge.operators.aggregates import grouped_metric
 from martforge.plans import till_sales as ts
+from martforge.sources.files import write_csv
+from martforge.sources.tables import read_table
+from martforge.sources.workspace import run_folder
 from tests.oracle import assert_same
 
 CASES = [
-    (ts.shift_category_sales, ts.SHIFT_CATEGORY_SALES_SQL),
     (ts.store_sales_report, ts.STORE_SALES_REPORT_SQL),
     (ts.grouped_metric, ts.GROUPED_METRIC_SQL),
     (ts.top_products_by_category, ts.TOP_PRODUCTS_SQL),
@@ -24,6 +26,16 @@ def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     assert_same(job(spark, src), sql, src)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_category_sales_over_shift_files(spark, data_dir, folder):
+    till, base = read_table(spark, f"{data_dir}/{folder}", "till_sales"), run_folder(spark, "shift-files-test")
+    columns = ["store", "product_id", "product_name", "category", "price", "quantity_sold", "sale_time"]
+    write_csv(till.select(*columns).repartition(5), f"{base}/landing")
+    found = ts.shift_category_sales(spark, f"{base}/landing/*.csv", f"{base}/out")
+    assert_same(found, ts.SHIFT_CATEGORY_SALES_SQL, f"{data_dir}/{folder}")
+    assert spark.read.csv(f"{base}/out", header=True).count() == found.count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quantiles_within_rank_tolerance(spark, data_dir, folder):
     src = f"{data_dir}/{folder}"
