@@ -9,7 +9,9 @@ steers the work; no link is lost either way. Every candidate pair is verified on
 
 Large groups of copies stay linear. Equal sets are one node. The nodes that share an index entry are first
 compared with one of them, their hub; only pairs that are still in different components after that are compared
-with each other. Frequent entries are spread over partitions by a salt.
+with each other, and of those only texts with enough shingles that recur in another one. A changed copy has many
+that nobody else has, which alone shows that it links with none of its family. Frequent entries are spread over
+partitions by a salt.
 """
 
 from __future__ import annotations
@@ -150,13 +152,18 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub")], names=["a", "b"]).take(pa.array(found, pa.int64()))
 
 
+def _least_shared(n: Column, m: Column) -> Column:
+    """Shingles that linked sets of n and m shingles share at least."""
+    return F.ceil((n + m) * PERCENT / (100 + PERCENT))
+
+
 def _least_in_common(n: Column, m: Column) -> Column:
     """Index entries that linked sets of n and m shingles share at least; beyond their sizes' reach if too unlike.
 
     Linked sets share `both` shingles or more. The prefix that ends first holds a quarter of its set and one more,
     and lacks no more of them than its set does.
     """
-    both = F.ceil((n + m) * PERCENT / (100 + PERCENT))
+    both = _least_shared(n, m)
     spare = lambda size: F.floor(size * (100 - PERCENT) / 100) + 1 - (size - both)
     unlike = F.least(n, m) * 100 < F.greatest(n, m) * PERCENT
     return F.when(unlike, 1 << 40).otherwise(F.greatest(F.lit(1), F.least(spare(n), spare(m))))
@@ -225,6 +232,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         entries.repartition("entry", "salt").sortWithinPartitions("entry", "node")
         .mapInArrow(_shared_entries, "entry long, node long, n int"), "near_duplicates")
 
+    def every_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All shingles of the texts, as entries; only frequent ones are salted."""
+        ranked, order, frequent_from = known.value
+        for batch in batches:
+            names = batch.column("node").to_pylist()
+            for i, own in shingle_sets(batch.column("text")):
+                if set_key(own) != names[i]:  # another text under the same identifier
+                    continue
+                salt = np.zeros(len(own), np.int32)
+                if len(ranked):
+                    at = np.minimum(np.searchsorted(ranked, own), len(ranked) - 1)
+                    salt[(ranked[at] == own) & (order[at] >= frequent_from)] = 1 + names[i] % SALTS
+                columns = [own.view(np.int64), salt, np.full(len(own), names[i]), np.full(len(own), len(own), np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "salt", "node", "n"])
+
+    def recurring_shingles(placed: DataFrame) -> DataFrame:
+        """Per node of placed, how many of its shingles other nodes there have too, or at most have."""
+        wanted = stage(placed.select("node").distinct().join(nodes, "node"), "near_duplicates")
+        if wanted.count() <= SMALL_ROWS:
+            wanted = F.broadcast(wanted)
+        return (
+            docs.join(wanted, "doc_id").select("node", "text").mapInArrow(every_shingle, "entry long, salt int, node long, n int")
+            .repartition("entry", "salt").sortWithinPartitions("entry", "node")
+            .mapInArrow(_shared_entries, "entry long, node long, n int")
+            .groupBy("node").agg(F.count(F.lit(1)).alias("recurring")))
+
     nodes = stage(members.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near_duplicates")
 
     def components(links: DataFrame) -> DataFrame:
@@ -249,10 +282,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             hubs = placed.groupBy("entry").agg(hub.alias("hub")).select("entry", "hub.hub", "hub.other_n", "hub.other_entries", "hub.other_part")
             pairs = placed.join(hubs, "entry").filter(alike & (F.col("part") != F.col("other_part"))).select("node", "hub").distinct()
         else:
+            placed = stage(
+                placed.join(recurring_shingles(placed), "node").filter(F.col("recurring") * 100 >= F.col("n") * PERCENT), "near_duplicates")
             others = placed.select("entry", F.col("node").alias("hub"), F.col("n").alias("other_n"), F.col("entries").alias("other_entries"),
-                                   F.col("part").alias("other_part"))
+                                   F.col("part").alias("other_part"), F.col("recurring").alias("other_recurring"))
+            enough = F.least("recurring", "other_recurring") >= _least_shared(F.col("n"), F.col("other_n"))
             pairs = (
-                placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike)
+                placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike & enough)
                 .groupBy("node", "hub", "n", "other_n").agg(F.sum("stands_for").alias("common"))
                 .filter(F.col("common") >= _least_in_common(F.col("n"), F.col("other_n"))).select("node", "hub")
             )
