@@ -238,6 +238,28 @@ def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return unmatched_rows(_sales(spark, source_dir), customers, "customer_id")
 
 
+def repeat_interval_of(sales: DataFrame) -> DataFrame:
+    """Per customer with at least two sale days: their number and the exact median of the days between one and
+    the next. Lines become distinct days before the window, so a busy customer brings a row per day at most."""
+    days = (
+        sales.select("customer_id", strict_date("transaction_date").alias("sale_date"))
+        .filter(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+        .distinct()
+    )
+    before = F.lag("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))
+    return (
+        days.withColumn("interval_days", F.datediff("sale_date", before))
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("sale_days"), F.median("interval_days").alias("median_interval_days"))
+        .filter(F.col("sale_days") >= 2)
+    )
+
+
+def customer_repeat_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days usually pass between a customer's sale days, to time re-engagement."""
+    return repeat_interval_of(_sales(spark, source_dir))
+
+
 def dedup_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One copy of each distinct row (NULL equals NULL, NaN equals NaN) and how often it occurs. Copies are
     merged map-side before the shuffle, so a hot group of copies ships one row per task."""
@@ -432,6 +454,15 @@ SELECT * FROM shop_transactions t
 WHERE NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = t.customer_id)
 """
 
+CUSTOMER_REPEAT_INTERVAL_SQL = r"""
+SELECT customer_id, count(*) AS sale_days, median(interval_days) AS median_interval_days FROM (
+  SELECT customer_id, d - lag(d) OVER (PARTITION BY customer_id ORDER BY d) AS interval_days FROM (
+    SELECT DISTINCT customer_id, TRY_CAST(transaction_date AS DATE) AS d FROM shop_transactions
+    WHERE customer_id IS NOT NULL AND regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+  WHERE d IS NOT NULL)
+GROUP BY customer_id HAVING count(*) >= 2
+"""
+
 DEDUP_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM shop_transactions"
 
 CUSTOMER_ENGAGEMENT_SQL = f"""

@@ -15,6 +15,7 @@ CASES = [
     (sr.daily_sales_catchup, sr.DAILY_SALES_CATCHUP_SQL),
     (sr.top_customers_by_revenue, sr.TOP_CUSTOMERS_SQL),
     (sr.high_price_spend, sr.HIGH_PRICE_SPEND_SQL),
+    (sr.customer_repeat_interval, sr.CUSTOMER_REPEAT_INTERVAL_SQL),
     (sr.price_band_filter, sr.PRICE_BAND_FILTER_SQL),
     (sr.orphan_transactions, sr.ORPHAN_TRANSACTIONS_SQL),
     (sr.dedup_transactions, sr.DEDUP_TRANSACTIONS_SQL),
