@@ -3,7 +3,8 @@
 Every block of text earns points for its length and its commas and passes them on to the elements around it,
 less the further up they are. An element's points count by the share of its text that is not inside links.
 The best element is the article; siblings that score well, or long paragraphs with few links, belong to it.
-Parts that are never article text (scripts, menus, forms, adverts, comments and the like) are left out first.
+Parts that are never article text (scripts, menus, adverts, comments and the like) are left out first. Class and id
+names only hint at such parts, so a part that holds most of the article's text stays whatever its name.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Elements whose content is not article text.
 DROPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg "
+    "head title script style noscript template nav footer aside button select textarea iframe object svg "
     "canvas audio video dialog menu datalist".split())
 # Elements that never have content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,117 +32,163 @@ UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
     r"nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
     r"site-header|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+# Names that tell how a part is laid out or what it allows, not what it is.
+LAYOUT = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled|layout)$", re.I)
+ARTICLES = ("article", "main")
 ARTICLE_POINTS = 25
+# Elements that may stand in a head, and those that may stand in a paragraph without ending it.
+IN_HEAD = frozenset("title script style noscript template base link meta".split())
+IN_PARAGRAPH = frozenset(
+    "title script style noscript template button select textarea iframe object svg canvas audio video datalist".split())
+# Elements whose end tag may be missing: what a new one ends, up to the list, table or section around it.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
+AROUND = frozenset("ul ol dl menu table section article main".split())
 _SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "points", "chars", "linked", "children")
+    __slots__ = ("tag", "parent", "points", "chars", "linked", "children", "cut", "doubtful", "doubted", "within", "plain", "told")
 
-    def __init__(self, tag: str, parent: Element | None):
+    def __init__(self, tag: str, parent: Element | None, cut: bool = False, doubtful: bool = False):
         self.tag, self.parent = tag, parent
         self.points, self.chars, self.linked, self.children = 0.0, 0, 0, []
+        self.cut = cut or parent is not None and parent.cut
+        self.doubtful = doubtful  # left out unless it holds most of the text
+        self.doubted = doubtful or parent is not None and parent.doubted
+        self.within = tag in ARTICLES or parent is not None and parent.within
+        self.plain = self.told = 0  # characters outside links: all, and those in articles
         if parent:
             parent.children.append(self)
 
     def score(self) -> float:
-        bonus = ARTICLE_POINTS if self.tag in ("article", "main") else 0
+        bonus = ARTICLE_POINTS if self.tag in ARTICLES else 0
         return (self.points + bonus) * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
+def unwanted(names: str) -> bool:
+    """Whether a class, id or role names a part around an article."""
+    return bool(UNWANTED.search(names)) and any(UNWANTED.search(n) and not LAYOUT.search(n) for n in names.split())
+
+
 class PageTree(HTMLParser):
-    """Block elements of a page and the text blocks in them, in page order."""
+    """Block elements of a page and the text blocks in them, in page order.
+
+    Elements within a line are in the tree only where they, or one around them, may be left out.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.elements = [self.root]  # parents before their children
+        self.read: list[tuple[Element, list[tuple[Element, str, bool]]]] = []
         self.blocks: list[tuple[Element, str]] = []
-        self.text: list[str] = []
-        self.linked = self.links = 0
-        self.dropped: list[str] = []  # open elements inside a dropped one
+        self.text: list[tuple[Element, str, bool]] = []  # where it is, the text, whether it is in a link
+        self.links = 0
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
 
+    def block(self) -> Element:
+        """The innermost open element that is not within a line."""
+        node = self.at
+        while node.tag in INLINE:
+            node = node.parent
+        return node
+
     def end_block(self) -> None:
-        text = _SPACE.sub(" ", "".join(self.text)).strip()
-        if text:
-            self.blocks.append((self.at, text))
-            self.give_points(text)
-        self.text, self.linked = [], 0
+        if self.text:
+            self.read.append((self.block(), self.text))
+            self.text = []
+
+    def open(self, tag: str, cut: bool, doubtful: bool) -> None:
+        self.at = Element(tag, self.at, cut, doubtful)
+        self.elements.append(self.at)
 
-    def give_points(self, text: str) -> None:
+    def finish(self) -> None:
+        """Leave out what is not article text and give points for the rest."""
+        self.close()
+        self.end_block()
+        for _, pieces in self.read:
+            for at, data, linked in pieces:
+                at.plain += 0 if linked else len(data.strip())
+        for e in reversed(self.elements):
+            e.told = e.plain if e.tag in ARTICLES else e.told
+            if e.parent:
+                e.parent.plain += e.plain
+                e.parent.told += e.told
+        # articles that are all in doubtful parts and have little of the page's text are teasers
+        articles = 5 * self.root.told >= self.root.plain or any(e.tag in ARTICLES and e.plain and not e.doubted for e in self.elements)
+        whole = self.root.told if articles else self.root.plain
+        for e in self.elements[1:]:
+            held = e.told if articles and not e.within else e.plain
+            e.cut = e.cut or e.parent.cut or e.doubtful and 2 * held <= whole
+        for holder, pieces in self.read:
+            text = _SPACE.sub(" ", "".join(data for at, data, _ in pieces if not at.cut)).strip()
+            if text:
+                self.blocks.append((holder, text))
+                self.give_points(holder, text, sum(len(data) for at, data, linked in pieces if linked and not at.cut))
+
+    def give_points(self, holder: Element | None, text: str, linked: int) -> None:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        holder, share = self.at, 1.0
+        linked, share = min(linked, len(text)), 1.0
         if holder.tag in PARAGRAPHS and holder.parent:
             holder.chars += len(text)
-            holder.linked += min(self.linked, len(text))
+            holder.linked += linked
             holder = holder.parent
         while holder:
             holder.points += points * share
             holder.chars += len(text)
-            holder.linked += min(self.linked, len(text))
+            holder.linked += linked
             holder, share = holder.parent, share / 2
 
+    def end_open(self, tag: str) -> None:
+        """End the elements without an end tag that a new one ends."""
+        if (block := self.block()).tag == "p":
+            self.at = block.parent
+        node = self.at
+        while tag in ENDS and node and node.tag not in AROUND:
+            if node.tag in ENDS[tag]:
+                self.at = node.parent
+            node = node.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.dropped:
-            if tag not in VOID:
-                self.dropped.append(tag)
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self.at = self.at.parent
+        if tag == "br" and not self.at.cut:
+            self.text.append((self.at, " ", False))
+        if tag in VOID or tag in ("html", "body"):
+            if tag not in INLINE:
+                self.end_block()
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" for k, _ in attrs)
-        page_header = tag == "header" and not self.inside("article", "main")
-        unwanted = tag not in ("html", "body", "article", "main") and names and UNWANTED.search(names)
-        if tag in DROPPED or page_header or hidden or unwanted:
-            if tag not in VOID:
-                if tag not in INLINE:
-                    self.end_block()
-                self.dropped.append(tag)
-            return
-        if tag == "br":
-            self.text.append(" ")
-        if tag == "a":
+        if tag not in INLINE:
+            self.end_block()
+            if tag not in IN_PARAGRAPH:
+                self.end_open(tag)
+        page_header = tag == "header" and not self.at.within
+        cut = tag in DROPPED or page_header or hidden
+        doubtful = tag == "form" or tag not in ARTICLES and unwanted(names)
+        if tag == "a" and not cut and not self.at.cut:
             self.links += 1
-        if tag in INLINE:
-            return
-        self.end_block()
-        if tag in VOID or tag in ("html", "body"):
-            return
-        if self.at.tag == "p" or self.at.tag == tag == "li":  # closed by the next block
-            self.at = self.at.parent
-        self.at = Element(tag, self.at)
+        if tag not in INLINE or cut or doubtful or self.at.tag in INLINE:
+            self.open(tag, cut, doubtful)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped:
-            if tag in self.dropped:
-                while self.dropped.pop() != tag:
-                    pass
-                return
-            if tag not in ("article", "main", "body") or not self.inside(tag):
-                return
-            self.dropped = []  # the part was never closed
-        if tag == "a":
+        if tag == "a" and not self.at.cut:
             self.links = max(0, self.links - 1)
-        if tag in INLINE or not self.inside(tag):
-            return
-        self.end_block()
-        while self.at.tag != tag:
-            self.at = self.at.parent
-        self.at = self.at.parent or self.at
-
-    def inside(self, *tags: str) -> bool:
         node = self.at
-        while node:
-            if node.tag in tags:
-                return True
-            node = node.parent
-        return False
+        while node and node.tag != tag:
+            node = node.parent if tag not in INLINE or node.tag in INLINE else None
+        if not node:
+            return
+        if tag not in INLINE:
+            self.end_block()
+        self.at = node.parent or node
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped:
-            self.text.append(data)
-            if self.links:
-                self.linked += len(data)
+        if not self.at.cut:
+            self.text.append((self.at, data, self.links > 0))
 
 
 def main_text(html: str | None) -> str:
@@ -150,8 +197,7 @@ def main_text(html: str | None) -> str:
         return ""
     tree = PageTree()
     tree.feed(html)
-    tree.close()
-    tree.end_block()
+    tree.finish()
     if not tree.blocks:
         return ""
     best, todo = tree.root, [tree.root]

@@ -168,6 +168,24 @@ def test_main_text_of_a_page():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain", "<![x[<b>", "<div>" * 5000 + "deep")] == ["", "", "", "plain", "", "deep"]
 
 
+def test_main_text_in_parts_named_like_others():
+    body = "<p>The story, told at some length, with commas, and more.</p><p>Its end.</p>"
+    text = "The story, told at some length, with commas, and more.\nIts end."
+    for name in ("layout has-sidebar", "post comments-open", "sidebar", "widget"):
+        assert html_text.main_text(f'<div class="{name}"><article>{body}</article></div><div class="comments">Nice</div>') == text
+        assert html_text.main_text(f'<div class="{name}">{body}</div><div class="comments">Nice</div>') == text
+    assert html_text.main_text(f'<form id="page"><main>{body}<div class="share">Share</div></main></form>') == text
+    assert html_text.main_text(f'<article>{body}</article><div class="comments"><p>{"Long, long comment. " * 50}</div>') == text
+
+
+def test_main_text_after_parts_without_end_tags():
+    for start in ('<p class="notice">Note', "<p hidden>Note", '<p><span class="share">Share', '<ul><li class="share">Share<li>One</ul>'):
+        one = "One\n" if "One" in start else ""
+        for article in ("article", "main", "div"):
+            assert html_text.main_text(f"<{article}>{start}<p>Body text<p>that goes on</{article}>") == one + "Body text\nthat goes on"
+    assert html_text.main_text("<head><title>Name</title><body><article><p>Body text</article>") == "Body text"
+
+
 def test_main_texts_are_the_articles(spark, data_dir):
     pages = duckdb.sql(f"SELECT page_id, html FROM '{data_dir}/odd/pages.parquet'").fetchall()
     article = {i: html_text._SPACE.sub("", html_text.main_text((h or "").partition("<article>")[2].partition("</article>")[0])) for i, h in pages}
