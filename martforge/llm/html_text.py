@@ -2,7 +2,8 @@
 
 Every block of text earns points for its length and its commas and passes them on to the elements around it,
 less the further up they are. An element's points count by the share of its text that is not inside links.
-The best element is the article; siblings that score well, or long paragraphs with few links, belong to it.
+The best element is the article; siblings that score well, or long paragraphs with few links, belong to it. Where
+no article or main element marks its bounds, all text of the page belongs to it that is not mostly links.
 Parts that are never article text (scripts, menus, adverts, comments and the like) are left out first. Class and id
 names only hint at such parts, so a part that holds most of the article's text stays whatever its name.
 """
@@ -64,6 +65,20 @@ class Element:
         bonus = ARTICLE_POINTS if self.tag in ARTICLES else 0
         return (self.points + bonus) * (1 - self.linked / self.chars) if self.chars else 0.0
 
+    def holds(self, other: Element | None) -> bool:
+        while other and other is not self:
+            other = other.parent
+        return other is self
+
+
+def mostly_links(holder: Element, text: str, linked: int) -> bool:
+    """Whether a text block, or the part whose paragraph or list item it is, has half its text or more in links."""
+    if holder.tag not in PARAGRAPHS:
+        return 2 * linked >= len(text)
+    while holder.tag in PARAGRAPHS and holder.parent:
+        holder = holder.parent
+    return 2 * holder.linked >= holder.chars
+
 
 def unwanted(names: str) -> bool:
     """Whether a class, id or role names a part around an article."""
@@ -81,7 +96,7 @@ class PageTree(HTMLParser):
         self.root = self.at = Element("html", None)
         self.elements = [self.root]  # parents before their children
         self.read: list[tuple[Element, list[tuple[Element, str, bool]]]] = []
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []  # with the characters in links
         self.text: list[tuple[Element, str, bool]] = []  # where it is, the text, whether it is in a link
         self.links = 0
 
@@ -125,12 +140,13 @@ class PageTree(HTMLParser):
         for holder, pieces in self.read:
             text = _SPACE.sub(" ", "".join(data for at, data, _ in pieces if not at.cut)).strip()
             if text:
-                self.blocks.append((holder, text))
-                self.give_points(holder, text, sum(len(data) for at, data, linked in pieces if linked and not at.cut))
+                linked = min(len(text), sum(len(data) for at, data, linked in pieces if linked and not at.cut))
+                self.blocks.append((holder, text, linked))
+                self.give_points(holder, text, linked)
 
     def give_points(self, holder: Element | None, text: str, linked: int) -> None:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        linked, share = min(linked, len(text)), 1.0
+        share = 1.0
         if holder.tag in PARAGRAPHS and holder.parent:
             holder.chars += len(text)
             holder.linked += linked
@@ -208,15 +224,17 @@ def main_text(html: str | None) -> str:
             best = node
     node = best
     while node:  # an article element around the best part is the article itself
-        best = node if node.tag in ("article", "main") else best
+        best = node if node.tag in ARTICLES else best
         node = node.parent
+    if best.tag not in ARTICLES:  # nothing marks the article's bounds
+        return "\n".join(text for holder, text, linked in tree.blocks if best.holds(holder) or not mostly_links(holder, text, linked))
     kept = {best}
     for other in best.parent.children if best.parent else ():
         density = other.linked / other.chars if other.chars else 1
         if other.score() >= max(10, best.score() / 5) or other.tag == "p" and other.chars > 80 and density < 0.25:
             kept.add(other)
     out = []
-    for holder, text in tree.blocks:
+    for holder, text, _ in tree.blocks:
         while holder and holder not in kept:
             holder = holder.parent
         if holder:

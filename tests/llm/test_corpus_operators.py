@@ -186,6 +186,14 @@ def test_main_text_after_parts_without_end_tags():
     assert html_text.main_text("<head><title>Name</title><body><article><p>Body text</article>") == "Body text"
 
 
+def test_main_text_of_pages_without_article_elements():
+    long, short = "Long text, " * 10 + "x" * 290, "Short text, " * 2 + "x" * 176
+    menu = '<div><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul></div><div><a href="/a">About</a></div>'
+    page = (f"<div>{menu}<h1>Heading</h1><section><p>{long}</p></section><section><h2>Next</h2><p>{short}</p></section>"
+            f"<ul><li>One<li>Two</ul>Loose end</div><div><div><p>Last <a>words</a> of it</p></div></div>")
+    assert html_text.main_text(page).split("\n") == ["Heading", long, "Next", short, "One", "Two", "Loose end", "Last words of it"]
+
+
 def test_main_texts_are_the_articles(spark, data_dir):
     pages = duckdb.sql(f"SELECT page_id, html FROM '{data_dir}/odd/pages.parquet'").fetchall()
     article = {i: html_text._SPACE.sub("", html_text.main_text((h or "").partition("<article>")[2].partition("</article>")[0])) for i, h in pages}
