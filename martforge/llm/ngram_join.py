@@ -177,6 +177,24 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
         .mapInArrow(_linked, "a long, b long"), "near_duplicates")
 
 
+def least_ranked(recurring: DataFrame, room: int) -> int:
+    """The lowest count of documents from which on all shingles have room; above all counts if none have.
+
+    recurring: (shingle, documents). Counts are told apart by their first three digits, so that few values come
+    to the driver however large they are.
+    """
+    digits = F.length(F.col("documents").cast("string"))
+    step = F.pow(F.lit(10), F.greatest(digits - 3, F.lit(0))).cast("long")
+    counts = recurring.groupBy((F.col("documents") - F.col("documents") % step).alias("least")).agg(F.count(F.lit(1)).alias("n"))
+    least = (1 << 63) - 1
+    for r in counts.orderBy(F.desc("least")).collect():
+        room -= r["n"]
+        if room < 0:
+            break
+        least = r["least"]
+    return least
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """docs: (doc_id long, text). One row per row of docs: doc_id, n_shingles, component_id.
 
@@ -188,13 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = read.filter("node is not null").select("doc_id", "node", "n")
     recurring = stage(
         read.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents")), "near_duplicates")
-    left, least = RANKED, 1  # the lowest count of which all shingles have room
-    for r in recurring.groupBy(F.least("documents", F.lit(1000)).alias("count")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("count")).collect():
-        left, least = left - r["n"], r["count"]
-        if left < 0:
-            least += 1
-            break
-    top = recurring.filter(F.col("documents") >= least).toArrow().sort_by([("documents", "ascending"), ("shingle", "ascending")])
+    top = recurring.filter(F.col("documents") >= least_ranked(recurring, RANKED)).toArrow().sort_by([("documents", "ascending"), ("shingle", "ascending")])
     ranked = top["shingle"].to_numpy().view(np.uint64)
     frequent_from = int((top["documents"].to_numpy() <= max(8, members.count() // FREQUENT_SHARE)).sum())
     by_value = np.argsort(ranked)

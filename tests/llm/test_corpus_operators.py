@@ -161,6 +161,13 @@ PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body
 <form><label>Mail</label></form><footer>&copy; me</footer></body></html>"""
 
 
+def test_ranked_shingles_have_a_bound_at_any_count(spark):
+    counts = [5] * 10 + [1500] * 40 + [25_000] * 20 + [3_000_000] * 5
+    recurring = spark.createDataFrame(list(enumerate(counts)), "shingle long, documents long")
+    for room, ranked in ((100, 75), (70, 65), (30, 25), (24, 5), (4, 0)):
+        assert recurring.filter(recurring["documents"] >= ngram_join.least_ranked(recurring, room)).count() == ranked
+
+
 def test_main_text_of_a_page():
     assert html_text.main_text(PAGE) == (
         "Fish & chips\nFirst paragraph, with bold, and more, of everything. Next line\n"
