@@ -45,7 +45,7 @@ def set_key(shingles: np.ndarray) -> int:
 
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's key and size, and counts of shingles that recur within a stretch."""
-    names = ["doc_id", "node", "n", "shingle", "documents"]
+    names = ["doc_id", "found_by", "node", "n", "shingle", "documents"]
     held: dict[int, np.ndarray] = {}
     size = 0
 
@@ -53,7 +53,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, times = np.unique(np.concatenate(list(held.values())), return_counts=True)
         values, times = values[times > 1], times[times > 1]
         empty = pa.nulls(len(values), pa.int64())
-        return pa.RecordBatch.from_arrays([empty, empty, empty, pa.array(values.view(np.int64)), pa.array(times)], names=names)
+        return pa.RecordBatch.from_arrays([empty, empty, empty, empty, pa.array(values.view(np.int64)), pa.array(times)], names=names)
 
     for batch in batches:
         nodes, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
@@ -66,7 +66,8 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield counts()
                 held, size = {}, 0
         empty = pa.nulls(len(batch), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(nodes), pa.array(sizes), empty, empty], names=names)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("found_by"), pa.array(nodes), pa.array(sizes), empty, empty], names=names)
     if held:
         yield counts()
 
@@ -168,11 +169,11 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TEXTS_PER_HUB).alias("parts"))
     spokes = pairs.join(parts, "hub").select("hub", F.pmod(F.xxhash64("node"), F.col("parts")).cast("long").alias("part"), "node")
     own = parts.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("hub").alias("node"))
-    wanted = stage(spokes.union(own).join(nodes, "node"), "near_duplicates")
+    wanted = stage(spokes.union(own).join(nodes.select("node", "found_by"), "node"), "near_duplicates")
     if wanted.count() <= SMALL_ROWS:
         wanted = F.broadcast(wanted)
     return stage(
-        docs.join(wanted, "doc_id").select("hub", "part", "node", "text", (F.col("hub") != F.col("node")).alias("spoke"))
+        docs.join(wanted, "found_by").select("hub", "part", "node", "text", (F.col("hub") != F.col("node")).alias("spoke"))
         .repartition("hub", "part").sortWithinPartitions("hub", "part", "spoke")
         .mapInArrow(_linked, "a long, b long"), "near_duplicates")
 
@@ -199,11 +200,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """docs: (doc_id long, text). One row per row of docs: doc_id, n_shingles, component_id.
 
     component_id is the smallest doc_id that links reach. Null and empty texts, and those without words, have
-    no shingles and link with nothing, not with each other either. Repeated rows are in one component.
+    no shingles and link with nothing, not with each other either. Repeated rows are in one component. Texts with a null
+    doc_id link like others; component_id is null where no text of the component has a doc_id.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    read = stage(docs.mapInArrow(_read_sets, "doc_id long, node long, n long, shingle long, documents long"), "near_duplicates")
-    members = read.filter("node is not null").select("doc_id", "node", "n")
+    # Texts are fetched again by identifier, or by a hash where it is null; what else that finds is told by its set.
+    own_id = F.col("doc_id").cast("long")
+    docs = docs.select(own_id.alias("doc_id"), F.coalesce(own_id, F.xxhash64("text")).alias("found_by"), "text")
+    read = stage(docs.mapInArrow(_read_sets, "doc_id long, found_by long, node long, n long, shingle long, documents long"), "near_duplicates")
+    members = read.filter("node is not null").select("doc_id", "found_by", "node", "n")
     recurring = stage(
         read.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents")), "near_duplicates")
     top = recurring.filter(F.col("documents") >= least_ranked(recurring, RANKED)).toArrow().sort_by([("documents", "ascending"), ("shingle", "ascending")])
@@ -237,7 +241,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         entries.repartition("entry", "salt").sortWithinPartitions("entry", "node")
         .mapInArrow(_shared_entries, "entry long, node long, n int"), "near_duplicates")
 
-    nodes = stage(members.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near_duplicates")
+    nodes = stage(
+        members.filter("n > 0").groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), F.coalesce(F.min("doc_id"), F.min("found_by")).alias("found_by")), "near_duplicates")
 
     def components(links: DataFrame) -> DataFrame:
         ends = links.select(F.col("a").alias("id"), F.col("b").alias("key")).union(links.select("b", "b"))

@@ -161,6 +161,14 @@ PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body
 <form><label>Mail</label></form><footer>&copy; me</footer></body></html>"""
 
 
+def test_near_duplicates_through_texts_without_identifier(spark):
+    words = [f"w{i}" for i in range(100)]  # a text made up for the test; only neighbours of its three parts link
+    texts = [" ".join(words[i: i + 80]) for i in (0, 10, 20)]
+    rows = [(7, texts[0]), (None, texts[1]), (9, texts[2]), (None, "alone " * 9), (None, None)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == Counter([(7, 7), (None, 7), (9, 7), (None, None), (None, None)])
+
+
 def test_ranked_shingles_have_a_bound_at_any_count(spark):
     counts = [5] * 10 + [1500] * 40 + [25_000] * 20 + [3_000_000] * 5
     recurring = spark.createDataFrame(list(enumerate(counts)), "shingle long, documents long")
