@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import (
-    decontaminate, exact_dedup, html_text, language, mixing, ngram_join, quality, toxicity, url_filter, warc,
+    decontaminate, exact_dedup, html_text, language, mixing, ngram_join, quality, repeated_passages, token_alignment, toxicity,
+    url_filter, warc,
 )
 from martforge.llm.samples import fold
 from martforge.sources.tables import read_table
@@ -102,3 +103,16 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item and how alike the passage is."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    left = repeated_passages.without_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["begin"])
+    return left.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers meet in every document."""
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"))
