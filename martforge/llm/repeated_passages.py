@@ -26,7 +26,7 @@ from martforge.sources.workspace import stage
 LENGTH = 200
 KEY_BYTES = 32
 SLICE_BYTES = 1 << 20
-SORTED_AT_ONCE = 16 << 20  # bytes of stretches sorted together, or one hash's stretches if they are more
+SORTED_AT_ONCE = 6 << 20  # bytes of stretches sorted together, or one hash's stretches if they are more
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 NAME = ["own_id", "own_text"]  # tells texts apart: the identifier, and a hash of the text

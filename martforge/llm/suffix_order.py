@@ -20,6 +20,7 @@ import numpy as np
 MEMORY = 512 << 20  # bytes of queued tuples
 NAMES_AT_ONCE = 20_000_000  # names sorted in memory
 BLOCK = 1 << 20
+PADDING = 8
 
 
 class Queues:
@@ -69,29 +70,26 @@ class Queues:
                 yield tuple(map(np.concatenate, zip(*held)))
 
 
-def common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
-    """Equal leading characters of the suffixes at a and b, up to a limit (one for all, or one each)."""
+def common_prefix(padded: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
+    """Equal leading characters of the suffixes at a and b, up to a limit (one for all, or one each).
+
+    padded: the text and PADDING more characters, so that bytes can be compared eight at a time.
+    """
+    limit = np.minimum(limit, len(padded) - PADDING - np.maximum(a, b))
+    bytes_ = padded.itemsize == 1
+    words = np.ndarray(len(padded) - PADDING, np.uint64, padded, strides=(1,)) if bytes_ else padded
     n = np.zeros(len(a), np.int64)
-    limit = np.minimum(np.broadcast_to(limit, len(a)), len(text) - np.maximum(a, b))
-    open_ = np.flatnonzero(limit > 0)
-    width = 8 if text.itemsize == 1 else 1
-    words = np.ndarray(max(0, len(text) - width + 1), np.uint64, text, strides=text.strides) if width == 8 else text
+    open_ = np.arange(len(a))
     while len(open_):
-        at, to = a[open_] + n[open_], b[open_] + n[open_]
-        near = np.maximum(at, to) + width > len(text)  # the last characters one by one
-        differ = np.ones(len(open_), np.uint64)
-        differ[near] = (text[at[near]] != text[to[near]]).astype(np.uint64)
-        far = ~near
-        differ[far] = words[at[far]] ^ words[to[far]]
-        step = np.where(near, 1, width)
-        if width == 8:  # the lowest bit that differs names the first character that does
-            low = differ & (~differ + np.uint64(1))
-            step = np.where(differ == 0, step, np.where(near, 0, np.log2(np.maximum(low, 1).astype(float)).astype(np.int64) // 8))
-        else:
-            step = np.where(differ == 0, step, 0)
-        n[open_] += step
-        open_ = open_[(differ == 0) & (n[open_] < limit[open_])]
-    return np.minimum(n, np.maximum(limit, 0))
+        differ = words[a[open_] + n[open_]] ^ words[b[open_] + n[open_]]
+        equal = differ == 0
+        if bytes_:  # the lowest bit that differs names the first character that does
+            ended = differ[~equal]
+            n[open_[~equal]] += np.log2((ended & (~ended + np.uint64(1))).astype(float)).astype(np.int64) >> 3
+        open_ = open_[equal]
+        n[open_] += 8 if bytes_ else 1
+        open_ = open_[n[open_] < limit[open_]]
+    return np.minimum(n, limit)
 
 
 def _lowest(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -152,13 +150,14 @@ def _rising(text: np.ndarray) -> np.ndarray:
     return rising
 
 
-def _induced(text: np.ndarray, seeds: np.ndarray, common: np.ndarray, limit: int, memory: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _induced(padded: np.ndarray, seeds: np.ndarray, common: np.ndarray, limit: int, memory: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """From the order of the seeds that of all suffixes, last characters first: character, positions upwards, and
     common prefixes with the position before (0 for the first). Without a limit only rising ones, without prefixes."""
-    chars = np.unique(text)
+    text = padded[:-PADDING]
+    chars = np.flatnonzero(np.bincount(text)) if text.itemsize == 1 else np.unique(text)
     size = int(chars[-1]) + 1
     up, down = _Scan(text, True, size, limit, memory), _Scan(text, False, size, limit, memory)
-    pair = lambda a, b: int(common_prefix(text, np.array([a]), np.array([b]), limit)[0])
+    pair = lambda a, b: int(common_prefix(padded, np.array([a]), np.array([b]), limit)[0])
     falling = Queues(memory)
     edges = np.searchsorted(text[seeds], np.append(chars, size))
     end = np.array([len(text) - 1])
@@ -215,19 +214,29 @@ def _induced(text: np.ndarray, seeds: np.ndarray, common: np.ndarray, limit: int
         yield char, np.concatenate(parts), np.concatenate(prefixes)
 
 
-def _names_in_order(names: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes of a text of names by their first depth names, doubling the compared length; and which
-    share these with the one before."""
-    rank, length = names.astype(np.int64), 1
-    while length < depth:
-        key = rank * (len(rank) + 1)
-        key[:-length] += rank[length:] + 1
-        kinds, rank = np.unique(key, return_inverse=True)
-        length *= 2
-        if len(kinds) == len(rank):
-            break
-    order = np.argsort(rank, kind="stable")
-    return order, np.diff(rank[order], prepend=-1) == 0
+def _names_in_order(names: np.ndarray, starts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the pieces' suffixes by their first limit characters, and which share these with the one before.
+
+    names: ranks of the pieces in text order, which start at starts. Each round packs as many ranks into a number as
+    fit, so the compared length doubles or triples.
+    """
+    rank, length, n = names.astype(np.uint64), 1, len(names)
+    bits = int(n + 1).bit_length()
+    fold = max(2, 64 // bits)
+    rank += np.uint64(1)
+    while True:
+        key = rank.copy()
+        for k in range(1, fold):
+            key <<= np.uint64(bits)
+            key[: max(0, n - k * length)] |= rank[k * length:]
+        order = np.argsort(key)
+        key = key[order]
+        same = np.zeros(n, bool)
+        same[1:] = key[1:] == key[:-1]
+        length *= fold
+        if not same.any() or length >= n or (starts[length:] - starts[:-length]).min() >= limit:
+            return order, same
+        rank[order] = np.cumsum(~same).astype(np.uint64)
 
 
 def sorted_suffixes(text: np.ndarray, limit: int, memory: int = MEMORY, names_at_once: int = NAMES_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -238,32 +247,33 @@ def sorted_suffixes(text: np.ndarray, limit: int, memory: int = MEMORY, names_at
     """
     if not len(text):
         return
+    padded = np.append(text, np.zeros(PADDING, text.dtype))
     rising = _rising(text)
     starts = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     alike = np.zeros(len(starts), bool)
     if len(starts) > 1:
         # Pieces run up to the next start, its first character included.
         lengths = np.append(np.diff(starts) + 1, len(text) - starts[-1])
-        is_start = np.zeros(len(text), bool)
-        is_start[starts] = True
+        number = np.full(len(text), -1, np.int32 if len(starts) < 1 << 31 else np.int64)
+        number[starts] = np.arange(len(starts))
         place = starts[np.argsort(text[starts], kind="stable")]
-        blocks = [at[is_start[at]] for _, at, _ in _induced(text, place, place, 0, memory)]
+        blocks = [at[number[at] >= 0] for _, at, _ in _induced(padded, place, place, 0, memory)]
         place = np.concatenate(blocks[::-1])
-        number = np.searchsorted(starts, place)
+        number = number[place]
         size = np.minimum(lengths[number[1:]], lengths[number[:-1]])
-        same = (lengths[number[1:]] == lengths[number[:-1]]) & (common_prefix(text, place[1:], place[:-1], size) == size)
+        same = (lengths[number[1:]] == lengths[number[:-1]]) & (common_prefix(padded, place[1:], place[:-1], size) == size)
         same &= (number[1:] != len(starts) - 1) & (number[:-1] != len(starts) - 1)  # the last piece ends the text
         names = np.empty(len(starts), np.uint32)
         names[number] = np.concatenate(([0], np.cumsum(~same)))
-        depth = limit // 2 + 1  # a piece moves on by two characters at least
         if len(names) <= names_at_once:
-            order, alike = _names_in_order(names, depth)
+            order, alike = _names_in_order(names, starts, limit)
         else:
+            depth = limit // 2 + 1  # a piece moves on by two characters at least
             order, shared = map(np.concatenate, zip(*list(sorted_suffixes(names, depth, memory, names_at_once))[::-1]))
             alike = shared >= depth
         starts = starts[order]
     common = np.where(alike, limit, 0)
     different = np.flatnonzero(~alike[1:]) + 1
-    common[different] = common_prefix(text, starts[different], starts[different - 1], limit)
-    for _, at, own in _induced(text, starts, common, limit, memory):
+    common[different] = common_prefix(padded, starts[different], starts[different - 1], limit)
+    for _, at, own in _induced(padded, starts, common, limit, memory):
         yield at, own
