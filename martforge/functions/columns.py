@@ -151,9 +151,10 @@ def join_values(c: str | Column, sep: str = ", ") -> Column:
     return F.array_join(F.sort_array(F.collect_set(col_of(c))), sep)
 
 
-def rows_to_json(*cols: str) -> Column:
-    """Fold a group's rows into one JSON array of objects, sorted so the text is deterministic."""
-    return F.to_json(F.sort_array(F.collect_list(F.struct(*cols))))
+def rows_to_json(*cols: str, keep_nulls: bool = False) -> Column:
+    """Fold a group's rows into one JSON array of objects, sorted so the text is deterministic. Missing values
+    are left out, or written as null."""
+    return F.to_json(F.sort_array(F.collect_list(F.struct(*cols))), {"ignoreNullFields": str(not keep_nulls).lower()})
 
 
 def date_parts(ts: str | Column) -> dict[str, Column]:

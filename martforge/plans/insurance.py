@@ -256,6 +256,8 @@ def score_charges(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def charges_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on the training rows, save the model for later scoring, and predict the training rows."""
     train = training_rows(_holders(spark, source_dir))
+    if train.isEmpty():  # nothing to learn from, and nothing to predict
+        return train.select(*COLUMNS, F.lit(None).cast("double").alias("predicted_charges"))
     model = fit_charges_model(train)
     path = run_folder(spark, "charges_model")
     model.write().overwrite().save(path)

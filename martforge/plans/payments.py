@@ -13,7 +13,7 @@ from martforge.functions.columns import MONEY, nan_to_null, round_money, utc_day
 from martforge.functions.intervals import daily_at
 from martforge.operators.merges import upsert_replace
 from martforge.operators.quality import CheckFailed, filter_with_metrics, invalid_with_reasons
-from martforge.sources.bucketed import BucketedTable
+from martforge.sources.published import PublishedTables
 from martforge.sources.tables import read_table
 from martforge.sources.workspace import run_folder
 
@@ -24,8 +24,8 @@ FRESHNESS_AS_OF = "2024-12-31 23:50:00"
 INTERVAL_OFFSET_HOURS = 6
 RUN_ID = "run-0001"
 LINEAGE_SCHEMA = (
-    "run string, started timestamp, finished timestamp, read struct<table string, rows bigint, types map<string, string>>, "
-    "steps array<struct<kept string, rows_before bigint, rows_after bigint>>, written struct<folder string, rows bigint>"
+    "run_id string, source string, source_record_count bigint, filter_input_count bigint, filter_output_count bigint, "
+    "target_record_count bigint"
 )
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "transaction_date", "amount", "status", "created_at"]
 
@@ -88,21 +88,21 @@ def monitored_payment_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lineage_audited_clean_of(spark: SparkSession, payments: DataFrame, out: str, run_id: str = RUN_ID) -> DataFrame:
-    """Keep positive payments, write them, and save the run's lineage as JSON next to them: when it ran, what
-    it read (rows and column types), what each step took and kept, and what it wrote. Returns the counts."""
+    """Keep positive payments, write them, and save one flat lineage record as JSON next to them: the counts that
+    are returned, when the run started and ended, and the columns it read."""
     started = dt.datetime.now(dt.timezone.utc)
     metrics = filter_with_metrics(payments, positive_amount(),
                                   lambda kept: kept.write.mode("overwrite").parquet(f"{out}/payments_clean"))
     target = spark.read.parquet(f"{out}/payments_clean").count()
     ended = dt.datetime.now(dt.timezone.utc)
-    lineage = (run_id, started, ended, ("payments", metrics.input_count, dict(payments.dtypes)),
-               [("amount above zero", metrics.input_count, metrics.kept_count)], (f"{out}/payments_clean", target))
-    spark.createDataFrame([lineage], LINEAGE_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{out}/lineage")
-    return spark.createDataFrame(
-        [(run_id, "payments", metrics.input_count, metrics.input_count, metrics.kept_count, target)],
-        "run_id string, source string, source_record_count bigint, filter_input_count bigint, "
-        "filter_output_count bigint, target_record_count bigint",
+    counts = spark.createDataFrame(
+        [(run_id, "payments", metrics.input_count, metrics.input_count, metrics.kept_count, target)], LINEAGE_SCHEMA)
+    columns = ", ".join(f"{name} {kind}" for name, kind in payments.dtypes)
+    (
+        counts.withColumns({"started_at": F.lit(started), "ended_at": F.lit(ended), "source_schema": F.lit(columns)})
+        .coalesce(1).write.mode("overwrite").json(f"{out}/lineage")
     )
+    return counts
 
 
 def lineage_audited_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,37 +278,40 @@ def customer_payment_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- incremental upsert -----------------------------------------------------------------------------
 
 
-def incremental_load(source: DataFrame, table: BucketedTable, ts: str = "created_at",
+def incremental_load(source: DataFrame, store: PublishedTables, ts: str = "created_at", key: str = "customer_id",
                      fresh_as_of: str | None = None) -> bool:
-    """Take source rows strictly newer than the table's bookmark, replace the stored rows of their keys in
-    a new version of the touched buckets, and commit it together with the new bookmark (the largest time
-    taken). Returns False, writing nothing, when no row is newer. A run that fails before its commit
-    leaves table and bookmark unchanged, so rerunning it gives the same table. With `fresh_as_of` the load
-    waits for fresh payments: it fails before writing anything when none arrived up to that time."""
+    """Take source rows strictly newer than the store's bookmark, replace the stored rows of their keys, and
+    publish the table together with the new bookmark (the largest time taken, in microseconds). Returns False,
+    writing nothing, when no row is newer. A run that fails before that leaves table and bookmark unchanged, so
+    rerunning it gives the same table. With `fresh_as_of` the load waits for fresh payments: it fails before
+    writing anything when none arrived up to that time."""
     if fresh_as_of is not None:
         require_fresh(freshness_of(source, fresh_as_of))
-    mark = table.bookmark()
-    batch = source.filter(F.col(ts) > F.lit(mark)) if mark is not None else source
-    newest = batch.agg(F.max(ts)).first()[0]
+    current = store.current()
+    mark = current["notes"]["bookmark"] if current else None
+    batch = source.filter(F.col(ts) > F.timestamp_micros(F.lit(mark))) if mark is not None else source
+    newest = batch.agg(F.unix_micros(F.max(ts))).first()[0]
     if newest is None:
         log.info("nothing newer than %s", mark)
         return False
-    table.merge(batch, lambda stored, b: b if stored is None else upsert_replace(stored, b, table.key), bookmark=newest)
+    stored = store.read("rows")
+    store.publish({"rows": batch if stored is None else upsert_replace(stored, batch, key)}, {"bookmark": newest})
     return True
 
 
-def initial_load(table: BucketedTable, rows: DataFrame, bookmark: str) -> None:
-    """Store the rows known at the bookmark as the first version, with that bookmark."""
-    table.write_all(rows, bookmark=dt.datetime.fromisoformat(bookmark).replace(tzinfo=dt.timezone.utc))
+def initial_load(store: PublishedTables, rows: DataFrame, bookmark: str) -> None:
+    """Store the rows known at the bookmark, with that bookmark."""
+    known_at = dt.datetime.fromisoformat(bookmark).replace(tzinfo=dt.timezone.utc)
+    store.publish({"rows": rows}, {"bookmark": int(known_at.timestamp()) * 1_000_000})
 
 
 def incremental_payment_upsert(spark: SparkSession, source_dir: str, bookmark: str = BOOKMARK) -> DataFrame:
     """Store the payments known at the bookmark, then run one incremental load of everything newer."""
     payments = _payments(spark, source_dir).select(*PAYMENT_COLUMNS)
-    table = BucketedTable(spark, run_folder(spark, "payments_upsert"), "customer_id")
-    initial_load(table, payments.filter(F.col("created_at") <= F.lit(bookmark).cast("timestamp")), bookmark)
-    incremental_load(payments, table)
-    return table.read().select(*PAYMENT_COLUMNS)
+    store = PublishedTables(spark, run_folder(spark, "payments_upsert"))
+    initial_load(store, payments.filter(F.col("created_at") <= F.lit(bookmark).cast("timestamp")), bookmark)
+    incremental_load(payments, store)
+    return store.read("rows").select(*PAYMENT_COLUMNS)
 
 
 # ---- expected results as DuckDB SQL ----------------------------------------------------------------

@@ -15,7 +15,7 @@ from martforge.operators.aggregates import rollup_long
 from martforge.operators.transforms import apply_per_batch, top_k_per_group, union_all
 from martforge.sources.files import read_csv_typed, with_source_file, write_csv
 from martforge.sources.tables import read_table
-from martforge.sources.workspace import run_folder
+from martforge.sources.workspace import run_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -51,22 +51,21 @@ def shift_category_sales(spark: SparkSession, pattern: str, out: str) -> DataFra
 
 def store_report_of(till: DataFrame) -> DataFrame:
     """Long-form report (section, metric, group_key, value): high-value line count, store totals and
-    category totals. Money is summed exactly and rounded half up."""
-    total = money_product("quantity_sold", "price")
-    high = till.agg(F.count_if(total > 1000).cast("double").alias("value")).select(
+    category totals. Money is summed exactly and rounded half up. The lines are read once, into one row per store and
+    category, from which all parts are added up."""
+    line = money_product("quantity_sold", "price")
+    cells = stage(till.groupBy("store", "category").agg(
+        F.count_if(line > 1000).alias("high"), F.sum(line).alias("total"), F.count(line).alias("priced"),
+        F.sum("quantity_sold").alias("quantity"), F.count("product_name").alias("named")), "store_report")
+    revenue = F.coalesce(F.sum("total"), F.lit(0))
+    high = cells.agg(F.coalesce(F.sum("high"), F.lit(0)).cast("double").alias("value")).select(
         F.lit("high_value").alias("section"), F.lit("count").alias("metric"),
         F.lit(None).cast("string").alias("group_key"), "value",
     )
-    stores = rollup_long(till, "store", "store", {
-        "sum": round_money(F.coalesce(F.sum(total), F.lit(0))),
-        "count": F.count(total),
-        "mean": round_money(F.avg(total)),
-    })
-    categories = rollup_long(till, "category", "category", {
-        "total_quantity": F.coalesce(F.sum("quantity_sold"), F.lit(0)),
-        "total_revenue": round_money(F.coalesce(F.sum(total), F.lit(0))),
-        "transaction_count": F.count("product_name"),
-    })
+    stores = rollup_long(cells, "store", "store", {
+        "sum": round_money(revenue), "count": F.sum("priced"), "mean": exact_ratio(F.sum("total"), F.sum("priced"), 2)})
+    categories = rollup_long(cells, "category", "category", {
+        "total_quantity": F.coalesce(F.sum("quantity"), F.lit(0)), "total_revenue": round_money(revenue), "transaction_count": F.sum("named")})
     return union_all(high, stores, categories)
 
 

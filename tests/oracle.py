@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "shop_transactions", "shop_customers", "till_sales", "payments", "members", "member_purchases",
-    "member_updates", "policyholders", "dag_runs", "csv_lines", "text_lines", "documents",
+    "member_updates", "policyholders", "dag_runs", "csv_lines", "text_lines", "documents", "events",
 ]
 
 

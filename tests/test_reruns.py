@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martforge.operators.components import connected_components
 from martforge.operators.quality import CheckFailed
 from martforge.plans import members, payments, sales_marts, shop_reports, text_files
-from martforge.sources.bucketed import BucketedTable
+from martforge.sources.published import PublishedTables
 from martforge.sources.tables import SCHEMAS
 from martforge.sources.workspace import run_folder
 from martforge.streaming.file_arrivals import process_arriving_files
@@ -111,19 +111,18 @@ def test_catch_up_leaves_stored_days_between_gaps(spark):
     assert [float(r.daily_revenue) for r in found.orderBy("sale_date").collect()] == [5.0, 1.0, 7.0]
 
 
-def test_unreadable_manifest_stops_a_merge(spark, tmp_path):
-    (tmp_path / "manifest").mkdir()
-    (tmp_path / "manifest" / "part-0.parquet").write_text("not a table")  # deliberately corrupted
-    with pytest.raises(Exception):
-        BucketedTable(spark, str(tmp_path), "customer_id").merge(table(spark, "payments", [payment(1, 0)]), lambda s, b: b)
+def test_unreadable_pointer_stops_a_merge(spark, tmp_path):
+    (tmp_path / "current.json").write_text("not a table")  # deliberately corrupted
+    with pytest.raises(ValueError):
+        payments.incremental_load(table(spark, "payments", [payment(1, 0)]), PublishedTables(spark, str(tmp_path)))
 
 
 def test_loads_that_wait_for_fresh_payments(spark):
-    rows, target = table(spark, "payments", [payment(1, 0)]), BucketedTable(spark, run_folder(spark, "fresh-test"), "customer_id", 2)
+    rows, target = table(spark, "payments", [payment(1, 0)]), PublishedTables(spark, run_folder(spark, "fresh-test"))
     with pytest.raises(CheckFailed):
         payments.incremental_load(rows, target, fresh_as_of="2024-03-01 13:00:00")
-    assert target.read() is None
-    assert payments.incremental_load(rows, target, fresh_as_of="2024-03-01 12:05:00") and target.read().count() == 1
+    assert target.current() is None
+    assert payments.incremental_load(rows, target, fresh_as_of="2024-03-01 12:05:00") and target.read("rows").count() == 1
 
 
 def test_quotes_inside_csv_fields(spark):
