@@ -2,10 +2,12 @@
 
 Every block of text earns points for its length and its commas and passes them on to the elements around it,
 less the further up they are. An element's points count by the share of its text that is not inside links.
-The best element is the article; siblings that score well, or long paragraphs with few links, belong to it. Where
+The best element is the article; siblings that score well, or long paragraphs with few links, belong to it, and so do
+all other article elements that are neither in a doubtful part nor mostly links. Where
 no article or main element marks its bounds, all text of the page belongs to it that is not mostly links.
 Parts that are never article text (scripts, menus, adverts, comments and the like) are left out first. Class and id
-names only hint at such parts, so a part that holds most of the article's text stays whatever its name.
+names only hint at most such parts, so one that holds most of the article's text stays whatever its name; only readers'
+comments always go.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
     r"nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
     r"site-header|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+# Those that always hold what readers wrote, however much it is.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?=$|[\s_-])", re.I)
 # Names that tell how a part is laid out or what it allows, not what it is.
-LAYOUT = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled|layout)$", re.I)
+LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled|layout)$", re.I)
 ARTICLES = ("article", "main")
 ARTICLE_POINTS = 25
 # Elements that may stand in a head, and those that may stand in a paragraph without ending it.
@@ -80,9 +84,9 @@ def mostly_links(holder: Element, text: str, linked: int) -> bool:
     return 2 * holder.linked >= holder.chars
 
 
-def unwanted(names: str) -> bool:
-    """Whether a class, id or role names a part around an article."""
-    return bool(UNWANTED.search(names)) and any(UNWANTED.search(n) and not LAYOUT.search(n) for n in names.split())
+def names_part(kind: re.Pattern, names: str) -> bool:
+    """Whether a class, id or role names a part of a kind, not just its layout."""
+    return bool(kind.search(names)) and any(kind.search(n) and not LAYOUT.search(n) for n in names.split())
 
 
 class PageTree(HTMLParser):
@@ -183,8 +187,8 @@ class PageTree(HTMLParser):
             if tag not in IN_PARAGRAPH:
                 self.end_open(tag)
         page_header = tag == "header" and not self.at.within
-        cut = tag in DROPPED or page_header or hidden
-        doubtful = tag == "form" or tag not in ARTICLES and unwanted(names)
+        cut = tag in DROPPED or page_header or hidden or tag != "main" and names_part(COMMENTS, names)
+        doubtful = tag == "form" or tag not in ARTICLES and names_part(UNWANTED, names)
         if tag == "a" and not cut and not self.at.cut:
             self.links += 1
         if tag not in INLINE or cut or doubtful or self.at.tag in INLINE:
@@ -228,7 +232,7 @@ def main_text(html: str | None) -> str:
         node = node.parent
     if best.tag not in ARTICLES:  # nothing marks the article's bounds
         return "\n".join(text for holder, text, linked in tree.blocks if best.holds(holder) or not mostly_links(holder, text, linked))
-    kept = {best}
+    kept = {best} | {e for e in tree.elements if e.tag in ARTICLES and not e.doubted and 2 * e.linked < e.chars}
     for other in best.parent.children if best.parent else ():
         density = other.linked / other.chars if other.chars else 1
         if other.score() >= max(10, best.score() / 5) or other.tag == "p" and other.chars > 80 and density < 0.25:
@@ -243,7 +247,10 @@ def main_text(html: str | None) -> str:
 
 
 def main_text_of(html: Column) -> Column:
-    """Main text of an html column, page by page in Arrow batches."""
+    """Main text of an html column, page by page in Arrow batches.
+
+    Null, empty and textless pages give an empty text; long pages are read whole, and repeated rows give equal texts.
+    """
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from martforge.llm.samples import labelled_texts
 
 DICTIONARY_BYTES = 1 << 16
-EXCERPT_CHARS = 300
 PIECE_BYTES = 2000
 TEXTS_PER_LANGUAGE = 400
 UNKNOWN = "und"
@@ -34,11 +33,25 @@ def letters_only(text: str) -> bytes:
 
 
 def train_dictionaries(samples: list[tuple[str, str]]) -> dict[str, bytes]:
-    """Raw dictionary content per language from (language, text) samples: short excerpts of many texts."""
-    content: dict[str, list[bytes]] = {}
+    """Raw dictionary content per language from (language, text) samples.
+
+    Every text gives an equal part of the dictionary, the first text from its start, the last from its end and those
+    between from in between, so that all places in a text are learned from. What short texts leave free goes to longer
+    ones.
+    """
+    texts: dict[str, list[bytes]] = {}
     for language, text in samples:
-        content.setdefault(language, []).append(letters_only(text[:EXCERPT_CHARS]))
-    return {k: b" ".join(v)[-DICTIONARY_BYTES:] for k, v in sorted(content.items())}
+        texts.setdefault(language, []).append(letters_only(text))
+    content = {}
+    for language, own in sorted(texts.items()):
+        left, parts = DICTIONARY_BYTES, {}
+        for done, i in enumerate(sorted(range(len(own)), key=lambda i: len(own[i]))):
+            size = min(len(own[i]), max(0, left // (len(own) - done) - 1))
+            start = (len(own[i]) - size) * i // max(1, len(own) - 1)
+            parts[i] = own[i][start: start + size]
+            left -= size + 1
+        content[language] = b" ".join(parts[i] for i in range(len(own)))
+    return content
 
 
 def language_scorer(dictionaries: dict[str, bytes]) -> Callable[[str | None], tuple[str, float]]:
@@ -70,9 +83,10 @@ def identify_languages(docs: DataFrame, known: DataFrame, narrow: float = 0.6) -
     """docs: (doc_id, text); known: (doc_id, lang), rows to learn from. Returns (doc_id, lang_pred, score, sure).
 
     Null texts and texts without a letter are `und` with score 0; so is everything when nothing can be
-    learned. `sure` is false where the margin over the next language is narrow (score below `narrow`).
+    learned. Of languages that compress a text equally well the first in text order is taken. Long texts are read whole,
+    repeated rows are judged alike, and an empty table gives no rows. `sure` is false where the margin over the next language is narrow (score below `narrow`).
     """
-    samples = labelled_texts(docs, known.select("doc_id", F.col("lang").alias("label")), TEXTS_PER_LANGUAGE, EXCERPT_CHARS)
+    samples = labelled_texts(docs, known.select("doc_id", F.col("lang").alias("label")), TEXTS_PER_LANGUAGE)
     dictionaries = train_dictionaries(samples)
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,6 +14,7 @@ Only tables of bounded size pass through the driver: one row per source and abou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import cycle
 
@@ -25,7 +26,7 @@ from pyspark.sql import Window
 from martforge.sources.workspace import stage
 
 MAX_REPEATS = 3
-BLOCKS = 1024
+BLOCKS = (1024, 65_536)  # of all sources together, fewest and most
 SHARDS = 16
 
 
@@ -45,7 +46,7 @@ def targets(sizes: list[float], weights: list[float], most: float = MAX_REPEATS)
                 shares[i] = left * weights[i] / total
             break
         for i in sorted(full):
-            shares[i] = most * sizes[i]
+            shares[i] = float(most * sizes[i])
             left -= shares[i]
         open_ -= full
     return shares
@@ -63,14 +64,15 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> Iterator[np.ndar
     yield from split_quotas(quotas - left, shards - half, seed * 2 + 2)
 
 
-def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), blocks: int = BLOCKS,
+def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), blocks: int | None = None,
                  shards: int = SHARDS, seed: int = 17) -> DataFrame:
     """docs: (doc_id, text, source). One row per row of docs: doc_id, size (words), source, source_size,
     target (of its source), taken (words the mixture takes, repeats counted) and shards, the output shard
     of each copy taken.
 
     Weights go to the sources in code point order, null last, and repeat. Rows without words have size 0
-    and take nothing. Reruns give the same mixture; repeated rows are taken alike.
+    and take nothing; so does a source without words. Reruns give the same mixture; repeated rows are taken alike.
+    An empty table gives no rows. Without a number of blocks it grows with the square root of all words.
     """
     spark = docs.sparkSession
     place = F.xxhash64(F.lit(seed), "doc_id", "source") / F.lit(2.0**64) + 0.5
@@ -81,6 +83,7 @@ def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), blocks
     sizes = [r["size"] for r in per_source]
     shares = targets(sizes, [w for w, _ in zip(cycle(weights), sizes)])
     whole = max(1, sum(sizes))
+    blocks = blocks or min(max(BLOCKS[0], math.isqrt(whole) // 8), BLOCKS[1])
     cut = [max(1, round(blocks * s / whole)) for s in sizes]
     known = spark.createDataFrame(
         [(i, r["source"], r["size"], shares[i], cut[i]) for i, r in enumerate(per_source)],
@@ -125,15 +128,16 @@ def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), blocks
         F.slice("homes", F.lit(1), F.col("copies")).alias("shards"))
 
 
-def mixture(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+def mixture(docs: DataFrame, seed: int = 17, key: str = "doc_id", **options) -> DataFrame:
     """The mixed corpus: docs' own columns for every copy taken, with its shard, shuffled in each shard.
 
-    Rows that repeat a doc_id are copied alike. A column named mixture_shard is replaced. A partition holds
-    whole shards or, where a shard is large, a random part of one.
+    key names a column that tells rows apart; rows that repeat its value are copied alike. A column named mixture_shard
+    is replaced. A partition holds whole shards or, where a shard is large, a random part of one.
     """
-    plan = plan_mixture(docs, seed=seed, **options).filter("taken > 0").dropDuplicates(["doc_id"])
+    plan = plan_mixture(docs.select(F.col(key).alias("doc_id"), "text", "source"), seed=seed, **options)
+    plan = plan.filter("taken > 0").dropDuplicates(["doc_id"])
     copies = plan.select(F.col("doc_id").alias("id"), F.posexplode("shards").alias("copy", "shard"))
-    rows = docs.drop("mixture_shard").select("doc_id", F.struct("*").alias("row"))
+    rows = docs.drop("mixture_shard").select(F.col(key).alias("doc_id"), F.struct("*").alias("row"))
     return (
         rows.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
         .withColumn("place", F.xxhash64(F.lit(seed), "id", "copy"))

@@ -200,7 +200,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """docs: (doc_id long, text). One row per row of docs: doc_id, n_shingles, component_id.
 
     component_id is the smallest doc_id that links reach. Null and empty texts, and those without words, have
-    no shingles and link with nothing, not with each other either. Repeated rows are in one component. Texts with a null
+    no shingles and link with nothing, not with each other either. Long texts are compared whole; an empty table gives
+    no rows. Repeated rows are in one component. Texts with a null
     doc_id link like others; component_id is null where no text of the component has a doc_id.
     """
     # Texts are fetched again by identifier, or by a hash where it is null; what else that finds is told by its set.

@@ -23,7 +23,6 @@ from martforge.llm.words import text_slices
 FILTERS, WIDTH, EMBEDDING, HIDDEN = 24, 6, 8, 16
 CHUNK = 400
 TEXTS_PER_LABEL = 2000
-TRAINING_CHARS = 8000
 
 
 @dataclass
@@ -169,9 +168,10 @@ def score_column(network: ByteNetwork, texts: pa.Array) -> np.ndarray:
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """docs: (doc_id, text, ...); labels: (doc_id, label 0/1), rows to learn from. docs' rows as the struct `row`
-    with a `score` from 0 to 1 in front. Null and empty texts are scored as a blank page. Without both labels the
-    network stays untrained and its scores mean nothing, but every row has one."""
-    network = train_network(labelled_texts(docs, labels, TEXTS_PER_LABEL, TRAINING_CHARS))
+    with a `score` from 0 to 1 in front. Null and empty texts are scored as a blank page, long ones whole.
+    Repeated rows score alike. Without both labels the network stays untrained and its scores mean nothing, but every
+    row has one; an empty table gives no rows."""
+    network = train_network(labelled_texts(docs, labels, TEXTS_PER_LABEL))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,7 +34,6 @@ LANDMARKS = 450
 COST = 10.0
 ROUNDS = 5
 TEXTS_PER_LABEL = 2500
-TRAINING_CHARS = 6000
 _GAPS = [(a, b, c, np.float32(DECAY ** (c - LETTERS + 1))) for a, b, c in combinations(range(1, SPAN), LETTERS - 1)]
 
 # Letter classes: a-z, four for other scripts' bytes, 0 for white space; anything else is skipped.
@@ -222,9 +221,10 @@ def train_model(samples: list[tuple[int, str]], seed: int = 7) -> SubsequenceMod
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """docs: (doc_id, text, ...); labels: (doc_id, label 0/1), rows to learn from. docs' rows as the struct `row`
-    with a `score` from 0 to 1 in front. Null and empty texts have no insult and
-    score lowest. Without both labels every score is one half."""
-    model = train_model(labelled_texts(docs, labels, TEXTS_PER_LABEL, TRAINING_CHARS))
+    with a `score` from 0 to 1 in front. Null and empty texts have no insult and score lowest; long texts are read
+    whole and score by their worst passage. Repeated rows score alike. Without both labels every score is one half;
+    an empty table gives no rows."""
+    model = train_model(labelled_texts(docs, labels, TEXTS_PER_LABEL))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.sources.workspace import stage
+
 # Suffixes of two labels under which names are registered.
 TWO_LABEL_SUFFIXES = ["co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za"]
 
@@ -97,7 +99,7 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, deviations: float = 2
     named = hosts.select("host").distinct().select("host", *[c.alias(n) for n, c in levels])
     counted = outcomes.filter("bad is not null").groupBy("host").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("bad").cast("double").alias("bad"))
-    per_host = named.join(counted, "host", "left").fillna(0.0, ["n", "bad"])
+    per_host = stage(named.join(counted, "host", "left").fillna(0.0, ["n", "bad"]), "url_filter")  # read once for every level
     total = per_host.groupBy().agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("parent_mean"),
                                      (F.sum("n") + 2).alias("parent_weight"))
     parents, key = total.withColumn("all", F.lit(1)), "all"
@@ -117,8 +119,9 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], limit:
     """pages: (page_id, url); outcomes: (host, bad 0/1). Returns page_id, host, path, rule, verdict and the
     host's bad_rate and bad_rate_low.
 
-    The longest fitting rule decides; otherwise a host is blocked when bad_rate_low is above `limit`.
+    The longest fitting rule decides, of equally long ones the last given; otherwise a host is blocked when bad_rate_low is above `limit`.
     A null url, or one without ://, has an empty host and path and the rating of the empty host.
+    Repeated rows are judged alike; an empty table gives no rows.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rated = host_reputation(outcomes, parts)

@@ -22,6 +22,7 @@ from martforge.sources.workspace import stage
 MARK = b"WARC/1.1\r\n"
 END = "\r\n\r\n"
 SMALLEST_SHARED = 1000
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # what the format calls such a revisit
 _PIECE = "file string, block long, place long"
 
 
@@ -30,7 +31,8 @@ def write_archive(pages: DataFrame, path: str, smallest: int = SMALLEST_SHARED)
 
     Of records with equal payloads of at least `smallest` bytes the one with the largest page_id holds the
     payload; the others are revisits of it without payload. Null html is an empty payload. Repeated rows of
-    the page that holds a payload hold it too; a null page_id never does while another one is equal.
+    the page that holds a payload hold it too; a null page_id never does while another one is equal. Long payloads are
+    written whole; an empty table gives an archive without records.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     size, digest = F.octet_length("html"), F.sha1(F.col("html").cast("binary"))
@@ -51,6 +53,7 @@ def write_archive(pages: DataFrame, path: str, smallest: int = SMALLEST_SHARED)
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("Payload-Length: "), F.col("size")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), urn("first_page"))),
+        F.when(revisit, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("size"))),
     )
     body = F.when(revisit, "").otherwise(F.col("html"))
