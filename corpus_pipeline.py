@@ -4,8 +4,11 @@ Each stage takes (spark, docs, folder), works on all documents its predecessor k
 `run` writes every stage's result as Parquet under the shared checkpoint folder and reads it again, so a lost
 executor never repeats more than one stage.
 
+Null and empty texts are blank pages to the first stage, equal to each other in the second, and linked with nothing after
+that. Texts of any length are read whole, ties go to the smallest identifier, and empty tables give empty ones.
+
 Identifiers may repeat, with the same text or another, or be null. So the first stage gives every row a key, by which
-the later ones drop exactly the rows they mean; the mixture comes without it.
+the later ones drop exactly the rows they mean; the mixture comes without it. A column of the key's name is replaced.
 """
 
 from __future__ import annotations
@@ -76,8 +79,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixture at the sources' weights: a row per copy taken, with its shard, shuffled within shards."""
-    return mixing.mixture(docs.drop(ROW_KEY))
+    """The mixture at the sources' weights: a row per copy taken, with its shard, shuffled within shards. Rows that
+    share an identifier are taken each on its own; rows without words are left out."""
+    return mixing.mixture(_with_keys(docs), key=ROW_KEY).drop(ROW_KEY)
 
 
 STAGES = [
