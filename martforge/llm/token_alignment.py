@@ -31,9 +31,9 @@ from martforge.sources.workspace import stage
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 PAIRS_AT_ONCE = 4_000_000
-STRETCHES_HELD = 400_000
-LINKS_AT_ONCE = 8_000_000
-CHARS_AT_ONCE = 4_000_000
+STRETCHES_HELD = 150_000
+LINKS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
 CHARS_A_LINE = 4000  # tokenizers are slow on many short texts
 # A space after a visible character starts a new stretch, except at the very end of a text.
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
