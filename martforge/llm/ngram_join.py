@@ -8,14 +8,16 @@ pairs within a class: a longer prefix, but far fewer chance meetings. Which shin
 steers the work; no link is lost either way. Every candidate pair is verified on whole texts.
 
 Large groups of copies stay linear. Equal sets are one node. The nodes that share an index entry are first
-compared with one of them, their hub; only pairs that are still in different components after that are compared
-with each other. Frequent entries are spread over partitions by a salt.
+compared with one of them, their hub. What is still in different components after that is searched by its
+differences from the hub: copies of one text that were changed in different places share most shingles, but few
+differences, and two nodes that link, while one of them does not link with the hub, must share about half of
+theirs. Frequent entries are spread over partitions by a salt.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ COUNTED_AT_ONCE = 4_000_000
 PAIRED_FROM = 32  # sets below this size index frequent shingles singly
 SALTS = 32
 TEXTS_PER_HUB = 500  # spokes compared in one task; a hub with more is sent to several
+CROWD = 16  # nodes under one entry; beyond them it is searched by differences from its hub
 SMALL_ROWS = 1_000_000  # a list of up to so many identifiers is sent to every task, a longer one is shuffled
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
@@ -72,6 +75,14 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counts()
 
 
+def ranks(shingles: np.ndarray, ranked: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Each shingle's place in the order by count, -1 where it is not ranked."""
+    if not len(ranked):
+        return np.full(len(shingles), -1)
+    at = np.minimum(np.searchsorted(ranked, shingles), len(ranked) - 1)
+    return np.where(ranked[at] == shingles, order[at], -1)
+
+
 def signatures(own: np.ndarray, ranked: np.ndarray, order: np.ndarray, frequent_from: int) -> tuple[np.ndarray, np.ndarray]:
     """Index entries of a set: single shingles, and those made of frequent ones.
 
@@ -81,10 +92,7 @@ def signatures(own: np.ndarray, ranked: np.ndarray, order: np.ndarray, frequent_
     n = len(own)
     need = n - -(-PERCENT * n // 100) + 1  # a linked document misses fewer than so many
     none = np.zeros(0, np.uint64)
-    rank = np.full(n, -1)
-    if len(ranked):
-        at = np.minimum(np.searchsorted(ranked, own), len(ranked) - 1)
-        rank = np.where(ranked[at] == own, order[at], -1)
+    rank = ranks(own, ranked, order)
     rare = own[rank < 0][:need]
     if len(rare) == need:
         return rare, none
@@ -134,21 +142,49 @@ def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array([held[0][i]]) for i in (0, 2, 3)], names=["entry", "node", "n"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) that reach the similarity, from rows (hub, part, node, text) with each hub's own text first."""
+def _beside_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, int, np.ndarray]]:
+    """(hub, its set, node, its set) from rows (hub, part, node, text) with each hub's own text first."""
     hub, of_hub = None, np.zeros(0, np.uint64)
     for batch in batches:
-        hubs, nodes, found = batch.column("hub").to_pylist(), batch.column("node").to_pylist(), []
+        hubs, nodes = batch.column("hub").to_pylist(), batch.column("node").to_pylist()
         for i, own in shingle_sets(batch.column("text")):
             if set_key(own) != nodes[i]:  # another text under the same identifier
                 continue
             if nodes[i] == hubs[i]:
                 hub, of_hub = hubs[i], own
             elif hub == hubs[i]:
-                both = len(np.intersect1d(own, of_hub, assume_unique=True))
-                if 100 * both >= PERCENT * (len(own) + len(of_hub) - both):
-                    found.append(i)
-        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub")], names=["a", "b"]).take(pa.array(found, pa.int64()))
+                yield hub, of_hub, nodes[i], own
+
+
+def _link(n: int, m: int, both: int) -> bool:
+    return 100 * both >= PERCENT * (n + m - both)
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) that reach the similarity."""
+    found = [(node, hub) for hub, of_hub, node, own in _beside_hubs(batches)
+             if _link(len(own), len(of_hub), len(np.intersect1d(own, of_hub, assume_unique=True)))]
+    yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+DIFFERENCES = "hub long, node long, n int, differences int, far boolean, element long, left int, leads boolean"
+
+
+def differences(own: np.ndarray, of_hub: np.ndarray, ranked: np.ndarray, order: np.ndarray) -> tuple[int, bool, np.ndarray, int]:
+    """How many shingles only one of both sets has, whether the sets are too unlike to link, those of these shingles
+    that are indexed, and how many of them lead.
+
+    The order is shared by all sets beside one hub: shingles that the hub lacks come first, rare ones before others.
+    Linked sets of n and m shingles differ in (n + m) / 7 at most. So if one of them differs from the hub by more than a
+    link allows, they share more than `common` of the other's differences, one of them among those that lead.
+    """
+    added, missing = np.setdiff1d(own, of_hub, assume_unique=True), np.setdiff1d(of_hub, own, assume_unique=True)
+    ordered = np.concatenate([x[np.lexsort((x, ranks(x, ranked, order)))] for x in (added, missing)])
+    n, m, size = len(own), len(of_hub), len(ordered)
+    far = not _link(n, m, n - len(added))
+    allowed = 100 - PERCENT, 100 + PERCENT  # differences a link allows, as a part of both sizes
+    common = (allowed[1] * size + allowed[0] * (m - n)) // (2 * allowed[1])
+    return size, far, ordered if far else ordered[: size - common], size - common
 
 
 def _least_in_common(n: Column, m: Column) -> Column:
@@ -163,8 +199,9 @@ def _least_in_common(n: Column, m: Column) -> Column:
     return F.when(unlike, 1 << 40).otherwise(F.greatest(F.lit(1), F.least(spare(n), spare(m))))
 
 
-def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Of pairs (node, hub) those whose texts link. Every text travels once per pair, to where its hub is."""
+def _compared(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """What compare makes of the texts of pairs (node, hub). Every text travels once per pair, to where its hub is."""
     pairs = stage(pairs, "near_duplicates")
     parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TEXTS_PER_HUB).alias("parts"))
     spokes = pairs.join(parts, "hub").select("hub", F.pmod(F.xxhash64("node"), F.col("parts")).cast("long").alias("part"), "node")
@@ -175,7 +212,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     return stage(
         docs.join(wanted, "found_by").select("hub", "part", "node", "text", (F.col("hub") != F.col("node")).alias("spoke"))
         .repartition("hub", "part").sortWithinPartitions("hub", "part", "spoke")
-        .mapInArrow(_linked, "a long, b long"), "near_duplicates")
+        .mapInArrow(compare, schema), "near_duplicates")
 
 
 def least_ranked(recurring: DataFrame, room: int) -> int:
@@ -258,30 +295,57 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = stage(shared.join(kept, "entry").join(entries_of, "node").withColumn("part", F.col("node")), "near_duplicates")
 
     # The text that others were copied from shares most of its entries, so it is the first hub; whoever is not
-    # linked to it meets a hub drawn anew in each entry. What is in different parts after that is compared in full.
+    # linked to it meets a hub drawn anew in each entry. A hub has then met all others of its entry and leaves it.
     alike = F.least("entries", "other_entries") >= _least_in_common(F.col("n"), F.col("other_n"))
     links, parts = None, None
-    for first in ([-F.col("entries"), F.xxhash64("node")], [F.xxhash64("node", "entry")], None):
-        if first:
-            hub = F.min(F.struct(*[c.alias(f"by{i}") for i, c in enumerate(first)], F.col("node").alias("hub"), F.col("n").alias("other_n"),
-                                 F.col("entries").alias("other_entries"), F.col("part").alias("other_part")))
-            hubs = placed.groupBy("entry").agg(hub.alias("hub")).select("entry", "hub.hub", "hub.other_n", "hub.other_entries", "hub.other_part")
-            pairs = placed.join(hubs, "entry").filter(alike & (F.col("part") != F.col("other_part"))).select("node", "hub").distinct()
-        else:
-            others = placed.select("entry", F.col("node").alias("hub"), F.col("n").alias("other_n"), F.col("entries").alias("other_entries"),
-                                   F.col("part").alias("other_part"))
-            pairs = (
-                placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike)
-                .groupBy("node", "hub", "n", "other_n").agg(F.sum("stands_for").alias("common"))
-                .filter(F.col("common") >= _least_in_common(F.col("n"), F.col("other_n"))).select("node", "hub")
-            )
-        found = _verified(docs, nodes, pairs)
+    for first in ([-F.col("entries"), F.xxhash64("node")], [F.xxhash64("node")]):
+        hub = F.min(F.struct(*[c.alias(f"by{i}") for i, c in enumerate(first)], F.col("node").alias("hub"), F.col("n").alias("other_n"),
+                             F.col("entries").alias("other_entries"), F.col("part").alias("other_part")))
+        hubs = placed.groupBy("entry").agg(hub.alias("hub")).select("entry", "hub.hub", "hub.other_n", "hub.other_entries", "hub.other_part")
+        beside = placed.join(hubs, "entry").filter("node <> hub")
+        found = _compared(docs, nodes, beside.filter(alike & (F.col("part") != F.col("other_part"))).select("node", "hub").distinct(),
+                          _linked, "a long, b long")
         links = found if links is None else links.union(found)
         parts = components(links)
-        if first:
-            labelled = placed.drop("part").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-            several = labelled.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
-            placed = stage(labelled.join(several.select("entry"), "entry"), "near_duplicates")
+        if "centre" not in placed.columns:
+            beside = beside.withColumn("centre", F.col("hub"))
+        labelled = beside.select("entry", "node", "n", "entries", "stands_for", "centre").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        several = labelled.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("holders"))
+        placed = stage(labelled.join(several.filter("low <> high").select("entry", "holders"), "entry"), "near_duplicates")
+
+    def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hub, of_hub, node, own in _beside_hubs(batches):
+            size, far, indexed, leading = differences(own, of_hub, *known.value[:2])
+            if 3 * size > len(own) + len(of_hub):  # less than half alike: too many differences to be of use
+                continue
+            at = np.arange(len(indexed))
+            same = [pa.repeat(pa.scalar(x, t), len(at)) for x, t in (
+                (hub, pa.int64()), (node, pa.int64()), (len(own), pa.int32()), (size, pa.int32()), (far, pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(
+                [*same, pa.array(indexed.view(np.int64)), pa.array((size - at).astype(np.int32)), pa.array(at < leading)],
+                names=["hub", "node", "n", "differences", "far", "element", "left", "leads"])
+
+    # In crowded entries, those near the first hub meet where they differ from it alike; all others meet by entry.
+    crowded = placed.filter(F.col("holders") > CROWD).select("node", F.col("centre").alias("hub")).distinct()
+    apart = _compared(docs, nodes, crowded, differing, DIFFERENCES)
+    near = apart.select("node", F.col("hub").alias("centre")).distinct().withColumn("near", F.lit(True))
+    apart = apart.join(placed.select("node", "part").distinct(), "node")
+    one, other = apart.filter("far").alias("one"), apart.filter("leads").alias("other")
+    by_difference = one.join(other, F.expr(f"""
+        one.hub = other.hub and one.element = other.element and one.part <> other.part
+        and (not other.far or (one.leads and one.node < other.node))
+        and least(one.left, other.left) * {2 * (100 + PERCENT)}
+            >= {100 + PERCENT} * (one.differences + other.differences) - {100 - PERCENT} * (one.n + other.n)""")
+    ).select("one.node", F.col("other.node").alias("hub"))
+    placed = placed.join(near, ["node", "centre"], "left").withColumn("near", F.coalesce("near", F.lit(False)))
+    others = placed.select("entry", F.col("node").alias("hub"), F.col("n").alias("other_n"), F.col("entries").alias("other_entries"),
+                           F.col("part").alias("other_part"), F.col("near").alias("other_near"))
+    by_entry = (
+        placed.join(others, (placed["entry"] == others["entry"]) & (F.col("part") < F.col("other_part")) & alike & ~(F.col("near") & F.col("other_near")))
+        .groupBy("node", "hub", "n", "other_n").agg(F.sum("stands_for").alias("common"))
+        .filter(F.col("common") >= _least_in_common(F.col("n"), F.col("other_n"))).select("node", "hub")
+    )
+    parts = components(links.union(_compared(docs, nodes, by_difference.union(by_entry).distinct(), _linked, "a long, b long")))
 
     named = nodes.join(parts, "node", "left").select("node", "doc_id", F.coalesce("part", "node").alias("part"))
     smallest = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))

@@ -104,6 +104,51 @@ def test_prefix_entries_meet_for_every_linked_pair():
                 assert any(len(np.intersect1d(p, q)) for p, q in zip(x, y)), (size, share, cut)
 
 
+def test_differences_from_a_hub_meet_for_every_linked_pair():
+    """Two sets that link, of which one does not link with the hub, share a difference that the join looks up."""
+    rng = np.random.default_rng(3)
+    none, seen = np.zeros(0, np.uint64), 0
+    for _ in range(4000):
+        size = int(rng.integers(5, 120))
+        hub, pool = (np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (size, 2 * size))
+        first = np.union1d(rng.permutation(hub)[: size - int(rng.integers(0, size // 2))], pool[: int(rng.integers(0, size // 2))])
+        other = np.union1d(rng.permutation(first)[: len(first) - int(rng.integers(0, len(first) // 5 + 1))], pool[-int(rng.integers(1, size // 6 + 2)):])
+        one, two = (ngram_join.differences(x, hub, none, none) for x in (first, other))
+        if not ngram_join._link(len(first), len(other), len(np.intersect1d(first, other))) or not (one[1] or two[1]):
+            continue
+        seen += 1
+        a, b = (one, two) if one[1] else (two, one)
+        common = [(i, j) for j, x in enumerate(b[2][: b[3]]) for i in np.flatnonzero(a[2] == x) if not b[1] or i < a[3]]
+        least = 350 * min(min(a[0] - i, b[0] - j) for i, j in common[:1])
+        assert common and least >= 175 * (a[0] + b[0]) - 25 * (len(first) + len(other))
+    assert seen > 200
+
+
+def test_large_family_is_compared_in_few_pairs(spark, monkeypatch):
+    """Copies of one text made up for the test, many of them changed too much to link with it."""
+    rng = np.random.default_rng(4)
+    base = [f"b{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for i in range(240):
+        words_of = list(base)
+        for at in rng.choice(150, 2 + i % 7, replace=False):
+            words_of[at] = f"x{i}_{at}"
+        texts.append(" ".join(words_of))
+        if i % 24 == 6:  # links with the copy before it, not with the first text
+            texts.append(" ".join([*words_of[:-1], "end"]))
+    compared = []
+    plain = ngram_join._compared
+
+    def counted(docs, nodes, pairs, *how):
+        compared.append(pairs.count())
+        return plain(docs, nodes, pairs, *how)
+
+    monkeypatch.setattr(ngram_join, "_compared", counted)
+    rows = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(documents(spark, texts)).collect()}
+    assert rows == dict(enumerate(near_copies(texts)[1]))
+    assert len(set(rows.values())) > 20 and sum(compared) < 8 * len(texts)
+
+
 def test_word_hashing_matches_a_plain_reading():
     texts = [*ODD_TEXTS, "Ab ab AB", "a b c d e a b c d e", "ß É é\x0bz"]
     got = [len(s) for _, s in words.shingle_sets(pa.array(texts, pa.string()))]
