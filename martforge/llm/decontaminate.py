@@ -102,7 +102,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_id, item_id, similarity (0.75 to 1) and first_shingle, where the best window starts.
 
     Null and wordless texts match nothing. An item of fewer than five words is one shingle, its whole text, and
-    is found only in documents that consist of it. Repeated documents or items give a row each.
+    is found only in documents that consist of it. Repeated documents give rows each, exactly repeated items count once.
+    Long texts are searched whole; without documents or items there are no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null and item_id is not null")

@@ -171,6 +171,36 @@ def test_benchmark_passages_are_found(spark):
     assert decontaminate.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leak_search_matches_comparing_every_window():
+    """Texts made up for the test hold items with ever more words changed, down to and below the least similarity."""
+    rng = np.random.default_rng(6)
+    items = [[f"q{x}" for x in rng.integers(0, 5000, n)] for n in rng.integers(12, 90, 60)]
+    index = decontaminate.ItemIndex([(i, " ".join(x)) for i, x in enumerate(items)])
+    grams = lambda w: [" ".join(w[i: i + 5]) for i in range(len(w) - 4)]
+    bags = [Counter(grams(x)) for x in items]
+    expected, found = {}, {}
+    for d in range(240):
+        held = list(items[d % 60])
+        for at in rng.choice(len(held), int(rng.integers(0, 1 + len(held) // 15)), replace=False):
+            held[at] = "changed"
+        text = [*(f"f{x}" for x in rng.integers(0, 900, 40)), *held, *(f"f{x}" for x in rng.integers(0, 900, 25))]
+        own = grams(text)
+        set_of_own = set(own)
+        for i, bag in enumerate(bags):
+            if not bag.keys() & set_of_own:  # nothing in common in any window
+                continue
+            size = bag.total()
+            best = max(decontaminate.weighted_similarity(Counter(own[k: k + size]), bag) for k in range(max(1, len(own) - size + 1)))
+            if best >= 0.75:
+                expected[d, i] = round(best, 9)
+        raw = np.frombuffer(" ".join(text).encode(), np.uint8)
+        hashes, _ = words.shingle_hashes(*words.word_hashes(raw, np.array([0, len(raw)])))
+        shared = index.shared(hashes)
+        found |= {(d, i): round(best, 9) for i, (best, _) in index.matches(hashes, shared).items()} if len(shared) else {}
+    assert set(found) <= set(expected) and len(expected) > 100
+    assert sum(found.get(k) == v for k, v in expected.items()) >= 0.98 * len(expected)
+
+
 def test_mixture_meets_its_targets(spark, data_dir):
     rows = queries.mixed_sources(spark, f"{data_dir}/sf0.01").toPandas()
     assert len(rows) == 1000 and (rows["taken"] <= 3 * rows["size"]).all()
