@@ -101,6 +101,24 @@ def test_arriving_files_are_split_and_archived(spark, tmp_path):
     assert kept == {f"{n}/part.csv": (landing / f"source_file={n}" / "part.csv").read_bytes() for n in ("a.csv", "b.csv")}
 
 
+def test_arriving_files_are_written_whole_and_by_several_tasks(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    lines = "".join(f"S1,{n},Product {n},{'even' if n % 2 == 0 else 'odd'},1.5,1,08:00\n" for n in range(400))
+    for n in range(12):
+        folder = landing / f"source_file=f{n}.csv"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text("store,product_id,product_name,category,price,quantity_sold,sale_time\n" + lines)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # each file is read by several tasks
+    try:
+        found = process_arriving_files(spark, str(landing), str(out), str(tmp_path / "state"), str(tmp_path / "archive"))
+        assert {r.total_records for r in found.collect()} == {400} and found.count() == 12
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    assert len(list(out.glob("by_category/*/*/*/*.csv"))) == 12 * 2
+    assert len({f.name.split("-")[1] for f in out.glob("summaries/*/*/*.json")}) > 1
+
+
 def test_catch_up_leaves_stored_days_between_gaps(spark):
     out = run_folder(spark, "gaps-test")
     day = lambda n, price: ("T", "C", "p", "c", 1, price, f"2024-01-0{n}")
