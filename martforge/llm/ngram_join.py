@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.words import mixed, shingle_sets
@@ -123,23 +123,18 @@ def signatures(own: np.ndarray, ranked: np.ndarray, order: np.ndarray, frequent_
     return rare, np.unique(np.concatenate(entries)) if entries else none
 
 
-def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by entry and node: those whose entry more than one node has, without repeats."""
-    held = None  # the last row, and whether the one before it had the same entry
-    for batch in batches:
-        entry, salt, node, n = (batch.column(i).to_numpy() for i in range(4))
-        matched = np.zeros(1, bool)
-        if held is not None:
-            entry, salt, node, n = (np.concatenate(([a], b)) for a, b in zip(held[0], (entry, salt, node, n)))
-            matched = held[1]
-        new = np.concatenate(([True], (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])))
-        entry, salt, node, n = entry[new], salt[new], node[new], n[new]
-        same = entry[1:] == entry[:-1]
-        keep = np.concatenate((matched, same)) | np.concatenate((same, [False])) | (salt > 0)
-        yield pa.RecordBatch.from_arrays([pa.array(x[:-1][keep[:-1]]) for x in (entry, node, n)], names=["entry", "node", "n"])
-        held = (entry[-1], salt[-1], node[-1], n[-1]), keep[-1:]
-    if held is not None and held[1][0]:
-        yield pa.RecordBatch.from_arrays([pa.array([held[0][i]]) for i in (0, 2, 3)], names=["entry", "node", "n"])
+def _shared_entries(entries: DataFrame) -> DataFrame:
+    """Of rows (entry, salt, node, n): those whose entry more than one node has, without repeats.
+
+    A salted entry is spread over several groups, so all its nodes stay. Most entries have a single node; they are told
+    apart where they were sorted and never leave the JVM.
+    """
+    by_node = Window.partitionBy("entry", "salt").orderBy("node")
+    whole = by_node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        entries.select("entry", "salt", "node", "n", F.lag("node").over(by_node).alias("before"),
+                       F.first("node").over(whole).alias("lowest"), F.last("node").over(whole).alias("highest"))
+        .filter("(salt > 0 or lowest <> highest) and (before is null or before <> node)").select("entry", "node", "n"))
 
 
 def _beside_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, int, np.ndarray]]:
@@ -275,9 +270,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "salt", "node", "n"])
 
     entries = docs.select("text").mapInArrow(index, "entry long, salt int, node long, n int")
-    shared = stage(
-        entries.repartition("entry", "salt").sortWithinPartitions("entry", "node")
-        .mapInArrow(_shared_entries, "entry long, node long, n int"), "near_duplicates")
+    shared = stage(_shared_entries(entries), "near_duplicates")
 
     nodes = stage(
         members.filter("n > 0").groupBy("node")

@@ -104,6 +104,20 @@ def test_prefix_entries_meet_for_every_linked_pair():
                 assert any(len(np.intersect1d(p, q)) for p, q in zip(x, y)), (size, share, cut)
 
 
+def test_entries_of_one_node_are_left_out_without_python(spark):
+    rows = [
+        (1, 0, 10, 5), (2, 0, 10, 5), (2, 0, 10, 5),  # one node, once and repeated
+        (3, 0, 11, 6), (3, 0, 10, 5), (3, 0, 11, 6), (3, 0, -4, 7),  # three nodes, one of them repeated
+        (4, 1, 10, 5), (4, 2, 11, 6), (4, 2, 11, 6),  # spread by a salt, so a group does not show all nodes
+    ]
+    entries = spark.createDataFrame(rows, "entry long, salt int, node long, n int")
+    shared = ngram_join._shared_entries(entries)
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert "InArrow" not in plan and plan.count("Exchange") == 1
+    assert sorted(map(tuple, shared.collect())) == [(3, -4, 7), (3, 10, 5), (3, 11, 6), (4, 10, 5), (4, 11, 6)]
+    assert ngram_join._shared_entries(entries.limit(0)).count() == 0
+
+
 def test_differences_from_a_hub_meet_for_every_linked_pair():
     """Two sets that link, of which one does not link with the hub, share a difference that the join looks up."""
     rng = np.random.default_rng(3)
