op7_quality_scores: build the filter tables once per slice of text

Symptom: Scoring documents for quality took nearly all of its time in Python, far more than the lookups it needs.
Evidence: Over 0.51 GB of documents the scoring stage took 162 s of task time, 8 s of it JVM CPU. The network's lookup tables were built anew for every 64 chunks of text, and the lookups went through slow indexing into arrays of several MB each.
Fix: The tables are built once per slice of text, rows are looked up with numpy's take, and 16 chunks are scored at a time, so the working arrays are a quarter of the size. The additions and their order are the same, so the scores are too.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 384 -> 255 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2513 -> 1329 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 56 -> 35 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 200 -> 158 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -45,20 +45,24 @@ class ByteNetwork:
                    draw(FILTERS, HIDDEN, fan=FILTERS), zero(HIDDEN), draw(HIDDEN, fan=HIDDEN), zero(1),
                    np.array([1, 0, 0], np.float32))
 
-    def responses(self, raw: np.ndarray) -> np.ndarray:
-        """Every filter at every position of the last axis but its last WIDTH - 1 bytes."""
-        tables = np.einsum("be,kef->kbf", self.embedding, self.filters).astype(np.float32)
-        n = raw.shape[-1] - WIDTH + 1
-        out = tables[0][raw[..., :n]]
-        for k in range(1, WIDTH):
-            out += tables[k][raw[..., k: n + k]]
-        return out
+    def tables(self) -> np.ndarray:
+        """What every byte adds to every filter, for each offset: WIDTH x 256 x FILTERS."""
+        return np.einsum("be,kef->kbf", self.embedding, self.filters).astype(np.float32)
 
     def chunk_odds(self, pooled: np.ndarray) -> np.ndarray:
         hidden = np.maximum(np.maximum(pooled + self.bias, 0) @ self.inner + self.inner_bias, 0)
         return hidden @ self.outer + self.outer_bias[0]
 
 
+def responses(tables: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Every filter at every position of the last axis but its last WIDTH - 1 bytes."""
+    n = raw.shape[-1] - WIDTH + 1
+    out = tables[0].take(raw[..., :n], axis=0)
+    for k in range(1, WIDTH):
+        out += tables[k].take(raw[..., k: n + k], axis=0)
+    return out
+
+
 def document_odds(network: ByteNetwork, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """(mean, lowest) chunk log-odds of every text in a slice; an empty text counts as one blank chunk."""
     lengths = np.diff(offsets)
@@ -71,11 +75,12 @@ def document_odds(network: ByteNetwork, raw: np.ndarray, offsets: np.ndarray) ->
     starts = np.repeat(at[:-1], chunks) + CHUNK * (np.arange(chunks.sum()) - np.repeat(first, chunks))
     ends = np.minimum(starts + CHUNK, np.repeat(at[:-1] + np.maximum(lengths, 1), chunks))
     pooled = np.empty((len(starts), FILTERS), np.float32)
-    step = 64
+    tables = network.tables()
+    step = 16  # few enough chunks that their responses stay in a core's cache
     for i in range(0, len(starts), step):
         lo, hi = starts[i], ends[min(i + step, len(starts)) - 1]
         bounds = np.stack([starts[i: i + step], ends[i: i + step]], 1).ravel() - lo
-        out = network.responses(padded[lo: hi + WIDTH])
+        out = responses(tables, padded[lo: hi + WIDTH])
         pooled[i: i + step] = np.maximum.reduceat(out, bounds, axis=0)[::2]
     odds = network.chunk_odds(pooled)
     return np.stack([np.add.reduceat(odds, first) / chunks, np.minimum.reduceat(odds, first)], 1)
@@ -126,7 +131,7 @@ def train_network(samples: list[tuple[int, str]], epochs: int = 6, batch: int =
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(data)), max(1, len(data) // batch)):
             raw = data[rows]
-            out = n.responses(raw)
+            out = responses(n.tables(), raw)
             peak = out.argmax(1)  # rows x FILTERS: only the strongest place of a filter learns
             seen = np.take_along_axis(out, peak[:, None], 1)[:, 0] + n.bias
             pooled = np.maximum(seen, 0)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from martforge.llm import (
-    decontaminate, exact_dedup, html_text, language, mixing, ngram_join, queries, url_filter, warc, words,
+    decontaminate, exact_dedup, html_text, language, mixing, ngram_join, quality, queries, url_filter, warc, words,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -169,6 +169,25 @@ def test_word_hashing_matches_a_plain_reading():
     assert got == [len(shingles(t)) for t in texts]
 
 
+def test_quality_network_reads_every_window_with_one_set_of_tables(monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [*ODD_TEXTS, "x" * 400, "x" * 401, "".join(map(chr, rng.integers(32, 300, 9000))), None]
+    network, built = quality.ByteNetwork.fresh(), []
+    tables = network.tables()
+    expected = []
+    for text in texts:
+        raw = (text or "").encode()
+        size, padded = max(1, len(raw)), np.frombuffer(raw + bytes(quality.WIDTH), np.uint8)
+        seen = np.array([sum(tables[k, padded[i + k]] for k in range(quality.WIDTH)) for i in range(size)])
+        odds = network.chunk_odds(np.array([seen[i: i + quality.CHUNK].max(0) for i in range(0, size, quality.CHUNK)]))
+        expected.append((odds.mean(), odds.min()))
+    monkeypatch.setattr(quality.ByteNetwork, "tables", lambda self: built.append(1) or tables)
+    slices = list(words.text_slices(pa.array(texts, pa.string())))
+    found = np.concatenate([quality.document_odds(network, raw, at) for _, raw, at in slices])
+    assert np.allclose(found, expected, rtol=1e-4, atol=1e-5)
+    assert len(built) == len(slices)
+
+
 def test_benchmark_passages_are_found(spark):
     rng = np.random.default_rng(3)
     items = [" ".join(f"q{x}" for x in rng.integers(0, 900, n)) for n in (16, 30, 59, 3)]
